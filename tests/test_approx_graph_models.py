@@ -25,7 +25,7 @@ def test_approx_distinct_pairs_within_five_percent(spark, small_dir):
     trips = tagged_trips(spark, small_dir)
     est = {(r.service, r.month): r.est_pairs
            for r in analytics.approx_distinct_zone_pairs_per_month(trips).collect()}
-    rows = trips.where(analytics.in_year(F.col("pickup_time"), 2019)
+    rows = trips.where(analytics.in_year("pickup_time", 2019)
                        & F.col("pickup_location_id").isNotNull()
                        & F.col("dropoff_location_id").isNotNull())
     exact = {(r.service, r.month): r.n for r in rows.groupBy(

@@ -34,7 +34,7 @@ def _trips(spark, rows):
 
 def test_season_and_weekday_boundaries(spark):
     df = _trips(spark, [(c[0], c[1]) for c in SEASON_CASES])
-    p, d = F.col("p"), F.col("d")
+    p, d = "p", "d"
     got = df.select(
         "p", "d",
         L.season_metered(p, d).alias("metered"),
@@ -59,13 +59,13 @@ def test_season_and_weekday_boundaries(spark):
 )
 def test_periods_by_hour(spark, hour, metered, fhv):
     df = spark.createDataFrame([(T(2019, 6, 3, hour, 59),)], "p timestamp_ntz")
-    row = df.select(L.period_metered(F.col("p")), L.period_fhv(F.col("p"))).first()
+    row = df.select(L.period_metered("p"), L.period_fhv("p")).first()
     assert tuple(row) == (metered, fhv)
 
 
 def test_periods_of_missing_time(spark):
     df = spark.createDataFrame([(None,)], "p timestamp_ntz")
-    assert tuple(df.select(L.period_metered(F.col("p")), L.period_fhv(F.col("p"))).first()) == (
+    assert tuple(df.select(L.period_metered("p"), L.period_fhv("p")).first()) == (
         "0", None)
 
 
@@ -75,7 +75,7 @@ def test_period_normalisation(spark):
              ("Evening", "Evening"), ("Late Night", None), ("0", None), (None, None),
              ("MIDNIGHT", "Late Night")]
     df = spark.createDataFrame([(c[0],) for c in cases], "label string")
-    got = {r[0]: r[1] for r in df.select("label", L.normalize_period(F.col("label"))).collect()}
+    got = {r[0]: r[1] for r in df.select("label", L.normalize_period("label")).collect()}
     assert got == dict(cases)
 
 
@@ -87,8 +87,7 @@ def test_hour_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         df = spark.createDataFrame([(T(2019, 3, 10, 2, 30), T(2019, 3, 10, 2, 50))],
                                    "p timestamp_ntz, d timestamp_ntz")
-        row = df.select(F.hour("p"), L.season_metered(F.col("p"), F.col("d")),
-                        L.weekday_name(F.col("p"))).first()
+        row = df.select(F.hour("p"), L.season_metered("p", "d"), L.weekday_name("p")).first()
         assert tuple(row) == (2, "spring", "Sunday")
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
@@ -96,4 +95,4 @@ def test_hour_ignores_session_time_zone(spark):
 
 def test_bin_label_rejects_mismatched_edges(spark):
     with pytest.raises(ValueError):
-        L.bin_label(F.lit(1), [0, 1], ["a", "b"])
+        L.bin_label("x", [0, 1], ["a", "b"])

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from tripstats.functions.labels import sql_ref
+
 SOURCE_FILE = "source_file"
 
 
@@ -22,19 +24,21 @@ def _float_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
+def nan_to_null_sql(col: str) -> str:
+    """SQL for a floating column with NaN turned into null."""
+    ref = sql_ref(col)
+    return f"nanvl({ref}, CAST(NULL AS DOUBLE))"
+
+
 def nan_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Replace NaN by null in floating columns, so NaN counts as missing."""
     targets = set(_float_columns(df) if cols is None else cols)
     if not targets:
         return df
-    return df.select(
-        *[
-            F.nanvl(F.col(c), F.lit(None).cast(df.schema[c].dataType)).alias(c)
-            if c in targets
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
+    return df.selectExpr(*[
+        f"{nan_to_null_sql(c)} AS {sql_ref(c)}" if c in targets else sql_ref(c)
+        for c in df.columns
+    ])
 
 
 def dedup_rows(df: DataFrame, scope: str | None = SOURCE_FILE) -> DataFrame:
@@ -84,27 +88,28 @@ def fill_with_group_mode(
     source = df if source is None else source
     modes = mode_by_group(source, [group_col], value_col, alias="_group_mode")
     filled = df.join(modes, on=group_col, how="left")
-    return filled.select(
-        *[
-            F.coalesce(F.col(c), F.col("_group_mode").cast(df.schema[c].dataType)).alias(c)
-            if c == value_col
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
+    value_type = df.schema[value_col].dataType.simpleString()
+    return filled.selectExpr(*[
+        f"coalesce({sql_ref(c)}, CAST(`_group_mode` AS {value_type})) AS {sql_ref(c)}"
+        if c == value_col else sql_ref(c)
+        for c in df.columns
+    ])
+
 
+def is_positive_sql(col: str) -> str:
+    """SQL test: the value is above zero; null and NaN fail."""
+    ref = sql_ref(col)
+    return f"coalesce({ref} > 0 AND NOT isnan({ref}), false)"
 
-def is_positive(col: Column) -> Column:
+
+def is_positive(col: str) -> Column:
     """True only for a value above zero; null and NaN fail."""
-    return F.coalesce((col > 0) & ~F.isnan(col), F.lit(False))
+    return F.expr(is_positive_sql(col))
 
 
 def filter_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose every listed column is above zero (null and NaN fail)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_positive(F.col(c))
-    return df.where(cond)
+    return df.where(" AND ".join(is_positive_sql(c) for c in cols))
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -129,6 +134,10 @@ def conform_schema(
     if missing:
         raise ValueError(f"missing columns for the target schema: {missing}")
     clean = nan_to_null(renamed)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    cols += [F.col(c) for c in keep]
-    return clean.select(*cols)
+    return clean.selectExpr(*cast_to_schema_sql(schema), *[sql_ref(c) for c in keep])
+
+
+def cast_to_schema_sql(schema: StructType) -> list[str]:
+    """SQL select items casting each declared column to its declared type."""
+    return [f"CAST({sql_ref(f.name)} AS {f.dataType.simpleString()}) AS {sql_ref(f.name)}"
+            for f in schema.fields]

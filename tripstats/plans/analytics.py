@@ -29,14 +29,13 @@ MICROS_PER_MINUTE = 60_000_000
 SERVICE_NAMES = tuple(s.name for s in ALL_SERVICES)
 
 
-def duration_minutes(pickup: Column, dropoff: Column) -> Column:
+def duration_minutes(pickup: str = "pickup_time", dropoff: str = "dropoff_time") -> Column:
     """Dropoff minus pickup in minutes (wall-clock, no time zone)."""
-    return F.timestamp_diff("MICROSECOND", pickup, dropoff) / F.lit(MICROS_PER_MINUTE)
+    return F.expr(f"timestampdiff(MICROSECOND, {L.sql_ref(pickup)}, {L.sql_ref(dropoff)}) "
+                  f"/ {MICROS_PER_MINUTE}")
 
 
-def in_year(ts: Column, year: int) -> Column:
-    """``ts`` within the calendar year (null is not)."""
-    return (ts >= L.wall_clock(f"{year}-01-01")) & (ts < L.wall_clock(f"{year + 1}-01-01"))
+in_year = L.in_year
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -95,7 +94,7 @@ def weekday_hour_pickup_matrix(trips: DataFrame) -> DataFrame:
     """Seven rows (Sunday=1 .. Saturday=7) by 24 hour columns h00..h23."""
     picked = trips.where(F.col("pickup_time").isNotNull())
     cells = picked.groupBy(
-        L.weekday_number(F.col("pickup_time")).alias("day_number"),
+        L.weekday_number("pickup_time").alias("day_number"),
         F.hour("pickup_time").alias("hour"),
     ).agg(_count().alias("n"))
     grid = cells.groupBy("day_number").pivot("hour", list(range(24))).agg(F.first("n"))
@@ -180,7 +179,7 @@ def fare_per_mile_by_rate_code(metered: DataFrame) -> DataFrame:
 
 
 def congestion_surcharge_by_month(metered: DataFrame, year: int = 2019) -> DataFrame:
-    rows = metered.where(in_year(F.col("pickup_time"), year))
+    rows = metered.where(in_year("pickup_time", year))
     surcharge = F.col("congestion_surcharge")
     return rows.groupBy("service", F.month("pickup_time").alias("month")).agg(
         _count().alias("n_trips"),
@@ -191,7 +190,7 @@ def congestion_surcharge_by_month(metered: DataFrame, year: int = 2019) -> DataF
 
 
 def month_over_month_revenue_change(metered: DataFrame, year: int = 2019) -> DataFrame:
-    rows = metered.where(in_year(F.col("pickup_time"), year))
+    rows = metered.where(in_year("pickup_time", year))
     monthly = rows.groupBy("service", F.month("pickup_time").alias("month")).agg(
         F.sum("total_amount").alias("_rev"))
     services = tuple(s.name for s in METERED_SERVICES)
@@ -210,7 +209,7 @@ def month_over_month_revenue_change(metered: DataFrame, year: int = 2019) -> Dat
 
 def plausible_durations(trips: DataFrame, max_minutes: float = 1440.0) -> DataFrame:
     """Trips with both times and 0 < duration <= ``max_minutes``, with duration_min."""
-    dur = duration_minutes(F.col("pickup_time"), F.col("dropoff_time"))
+    dur = duration_minutes()
     with_dur = trips.withColumn("duration_min", dur)
     return with_dur.where((F.col("duration_min") > 0) & (F.col("duration_min") <= max_minutes))
 
@@ -267,7 +266,7 @@ def service_zone_pickup_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daily_counts_2019(trips: DataFrame, year: int = 2019) -> DataFrame:
     """Trips per service and pickup date of ``year``, every date (0 when none)."""
-    rows = trips.where(in_year(F.col("pickup_time"), year))
+    rows = trips.where(in_year("pickup_time", year))
     daily = rows.groupBy("service", F.to_date("pickup_time").alias("pickup_date")).agg(
         _count().alias("_n"))
     spine = date_spine(trips.sparkSession, SERVICE_NAMES, year)
@@ -298,7 +297,7 @@ def daily_volume_anomalies(trips: DataFrame, year: int = 2019, threshold: float
 
 def approx_distinct_zone_pairs_per_month(trips: DataFrame, year: int = 2019,
                                          rsd: float = 0.01) -> DataFrame:
-    rows = trips.where(in_year(F.col("pickup_time"), year)
+    rows = trips.where(in_year("pickup_time", year)
                        & F.col("pickup_location_id").isNotNull()
                        & F.col("dropoff_location_id").isNotNull())
     pair = F.struct("pickup_location_id", "dropoff_location_id")

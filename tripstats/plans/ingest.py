@@ -24,8 +24,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstats.functions import labels as L
 from tripstats.operators.cleaning import (
@@ -33,7 +34,7 @@ from tripstats.operators.cleaning import (
     conform_schema,
     dedup_counted,
     fill_with_group_mode,
-    is_positive,
+    is_positive_sql,
 )
 from tripstats.schemas import COMBINED_LABELS_SCHEMA, COMMON_TRIP_COLUMNS
 from tripstats.services import ALL_SERVICES, FHV, GREEN, METERED_SERVICES, YELLOW, ServiceSpec
@@ -50,8 +51,7 @@ COPIES = "_copies"
 # would be pushed under the dedup aggregate by the optimizer, so the mode branch
 # and the row branch would each scan and shuffle the raw rows. Referencing the
 # aggregate's output keeps both branches on one shared dedup shuffle.
-def _exists() -> Column:
-    return F.col(COPIES) >= 1
+_EXISTS = f"`{COPIES}` >= 1"
 
 
 def dedup_selected(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataFrame:
@@ -64,13 +64,13 @@ def dedup_selected(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataF
 
 def fill_rate_codes(dedup: DataFrame) -> DataFrame:
     """Step 3: missing rate codes take the file's most common code."""
-    return fill_with_group_mode(dedup, RATE_CODE, SOURCE_FILE, source=dedup.where(_exists()))
+    return fill_with_group_mode(dedup, RATE_CODE, SOURCE_FILE, source=dedup.where(_EXISTS))
 
 
-def positive_distance_and_fare() -> Column:
-    """Step 4 condition: distance > 0 and fare > 0 (null fails)."""
-    valid = is_positive(F.col(POSITIVE_COLUMNS[0])) & is_positive(F.col(POSITIVE_COLUMNS[1]))
-    return F.when(_exists(), valid).otherwise(F.lit(False))
+def positive_distance_and_fare() -> str:
+    """Step 4 condition as SQL: distance > 0 and fare > 0 (null fails)."""
+    valid = " AND ".join(is_positive_sql(c) for c in POSITIVE_COLUMNS)
+    return f"CASE WHEN {_EXISTS} THEN {valid} ELSE false END"
 
 
 def cleaned_before_filter(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataFrame:
@@ -79,40 +79,41 @@ def cleaned_before_filter(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -
     return fill_rate_codes(dedup) if spec.metered else dedup
 
 
-def label_columns(spec: ServiceSpec) -> dict:
-    """Label expressions over the renamed ``pickup_time`` and ``dropoff_time``."""
-    pickup = F.col("pickup_time").cast("timestamp_ntz")
-    dropoff = F.col("dropoff_time").cast("timestamp_ntz")
+def label_columns(spec: ServiceSpec) -> dict[str, str]:
+    """Label expressions (SQL) over the service's raw pickup and dropoff columns."""
+    pickup, dropoff = spec.pickup_col, spec.dropoff_col
     if spec.metered:
         return {
-            "season": L.season_metered(pickup, dropoff),
-            "pickup_period": L.period_metered(pickup),
-            "dropoff_period": L.period_metered(dropoff),
-            "day_of_week": L.weekday_name(pickup),
+            "season": L.season_metered_sql(pickup, dropoff),
+            "pickup_period": L.period_metered_sql(pickup),
+            "dropoff_period": L.period_metered_sql(dropoff),
+            "day_of_week": L.weekday_name_sql(pickup),
         }
     return {
-        "season": L.season_fhv(pickup, dropoff),
-        "pickup_period": L.period_fhv(pickup),
-        "dropoff_period": L.period_fhv(dropoff),
-        "day_of_week": L.weekday_name(pickup),
+        "season": L.season_fhv_sql(pickup, dropoff),
+        "pickup_period": L.period_fhv_sql(pickup),
+        "dropoff_period": L.period_fhv_sql(dropoff),
+        "day_of_week": L.weekday_name_sql(pickup),
     }
 
 
 def to_typed_trips(clean: DataFrame, spec: ServiceSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Step 5: rename, cast to the typed schema and add labels.
+    """Step 5: rename, cast to the typed schema and add labels, in one projection.
 
     Columns of ``keep`` (for example ``source_file``) are carried after the typed
     columns.
     """
-    renamed = clean.withColumnsRenamed(spec.renames)
+    raw_name = {target: raw for raw, target in spec.renames.items()}
     labels = label_columns(spec)
-    cols = []
+    items = []
     for field in spec.target_schema.fields:
         if field.name in labels:
-            cols.append(labels[field.name].alias(field.name))
+            items.append(f"{labels[field.name]} AS {L.sql_ref(field.name)}")
         else:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return renamed.select(*cols, *[F.col(c) for c in keep])
+            source = L.sql_ref(raw_name.get(field.name, field.name))
+            items.append(f"CAST({source} AS {field.dataType.simpleString()}) AS "
+                         f"{L.sql_ref(field.name)}")
+    return clean.selectExpr(*items, *[L.sql_ref(c) for c in keep])
 
 
 def ingest_trips(
@@ -130,8 +131,6 @@ def conform_raw(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 
     The label columns are left out and ``source_file`` is kept.
     """
-    from pyspark.sql.types import StructType
-
     plain = StructType([f for f in spec.target_schema.fields if f.name not in LABEL_COLUMNS])
     return conform_schema(raw, plain, spec.renames, keep=[SOURCE_FILE])
 

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.operators.cleaning import SOURCE_FILE, is_positive
+from tripstats.operators.cleaning import SOURCE_FILE, is_positive_sql
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import cleaned_before_filter, ingest_trips
 from tripstats.plans.quality import source_objects
@@ -59,17 +59,17 @@ def load_zone_lookup(warehouse: TripWarehouse, zones: DataFrame, name: str = "ta
 # Quarantine --------------------------------------------------------------------
 
 
-def rejection_reason(distance: Column, fare: Column) -> Column:
+def rejection_reason(distance: str, fare: str) -> Column:
     """'distance', 'fare' or 'both' for a failing row; null for a valid one."""
-    bad_distance, bad_fare = ~is_positive(distance), ~is_positive(fare)
-    return (F.when(bad_distance & bad_fare, "both").when(bad_distance, "distance")
-            .when(bad_fare, "fare"))
+    bad_distance, bad_fare = f"NOT {is_positive_sql(distance)}", f"NOT {is_positive_sql(fare)}"
+    return F.expr(f"CASE WHEN {bad_distance} AND {bad_fare} THEN 'both' "
+                  f"WHEN {bad_distance} THEN 'distance' WHEN {bad_fare} THEN 'fare' END")
 
 
 def quarantine_invalid(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataFrame:
     """Rows of the service's ingest that the positivity check removes, with reason."""
     clean = cleaned_before_filter(raw, spec, year)
-    reason = rejection_reason(F.col("trip_distance"), F.col("fare_amount"))
+    reason = rejection_reason("trip_distance", "fare_amount")
     return clean.select(
         F.lit(spec.name).alias("service"), SOURCE_FILE,
         F.col(spec.pickup_col).alias("pickup_time"),

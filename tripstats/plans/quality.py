@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstats.functions import labels as L
+from tripstats.functions.labels import in_year
 from tripstats.operators.cleaning import SOURCE_FILE, dedup_counted, dedup_rows
 from tripstats.operators.zones import join_zones, unmatched_locations
-from tripstats.plans.analytics import in_year
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import ingest_trips, tagged_trips
 from tripstats.services import ALL_SERVICES, FHV, YELLOW, ServiceSpec
@@ -62,7 +62,7 @@ def file_quality_profile(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     def raw_rows(cond: Column) -> Column:
         return F.sum(F.when(cond, copies).otherwise(0))
 
-    outside = p.isNotNull() & ~in_year(p, 2019)
+    outside = p.isNotNull() & ~in_year(spec.pickup_col, 2019)
     return counted.groupBy(SOURCE_FILE).agg(
         F.sum(copies).alias("n_rows"),
         _count().alias("n_distinct"),
@@ -148,7 +148,7 @@ def late_arrival_counts(trips_with_files: DataFrame, objects: DataFrame) -> Data
     Trips are first counted per (service, file, month), which is small; only that
     summary meets the object listing.
     """
-    rows = trips_with_files.where(in_year(F.col("pickup_time"), 2019))
+    rows = trips_with_files.where(in_year("pickup_time", 2019))
     per_file = rows.groupBy("service", SOURCE_FILE, F.month("pickup_time").alias("month")).agg(
         _count().alias("_n"))
     listed = objects.select(F.col("object_name").alias(SOURCE_FILE), "updated_at")
@@ -206,7 +206,7 @@ def fhv_base_trip_counts(fhv_dedup: DataFrame) -> DataFrame:
 
 def shared_ride_share_by_month(fhv_dedup: DataFrame) -> DataFrame:
     p = F.col(FHV.pickup_col)
-    rows = fhv_dedup.where(in_year(p, 2019))
+    rows = fhv_dedup.where(in_year(FHV.pickup_col, 2019))
     agg = rows.groupBy(F.month(p).alias("month")).agg(
         _count().alias("n_trips"), F.count_if(F.col("SR_Flag") == 1).alias("n_shared"))
     return agg.withColumn("shared_share", F.col("n_shared") / F.col("n_trips"))

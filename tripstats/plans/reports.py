@@ -40,7 +40,7 @@ def season_counts_stored(trips: DataFrame) -> DataFrame:
 
 
 def season_counts_by_month(trips: DataFrame) -> DataFrame:
-    return count_by(trips, L.season_by_month(F.col("pickup_time")), "season", "ride_count")
+    return count_by(trips, L.season_by_month("pickup_time"), "season", "ride_count")
 
 
 def pickup_period_counts_stored(trips: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def pickup_period_counts_normalized(trips: DataFrame) -> DataFrame:
     null group.
     """
     stored = trips.where(F.col("pickup_period").isNotNull())
-    return count_by(stored, L.normalize_period(F.col("pickup_period")), "pickup_period",
+    return count_by(stored, L.normalize_period("pickup_period"), "pickup_period",
                     "pickup_count")
 
 
@@ -63,11 +63,11 @@ def weekday_counts_stored(trips: DataFrame) -> DataFrame:
 
 
 def weekday_number_counts(trips: DataFrame) -> DataFrame:
-    return count_by(trips, L.weekday_number(F.col("pickup_time")), "day_number", "pickup_count")
+    return count_by(trips, L.weekday_number("pickup_time"), "day_number", "pickup_count")
 
 
 def weekday_name_counts(trips: DataFrame) -> DataFrame:
-    return count_by(trips, L.weekday_name(F.col("pickup_time")), "day_of_week", "pickup_count")
+    return count_by(trips, L.weekday_name("pickup_time"), "day_of_week", "pickup_count")
 
 
 # Winners ---------------------------------------------------------------------
@@ -106,7 +106,7 @@ def period_normalization(trips: DataFrame) -> DataFrame:
     """Each distinct stored pickup period (null included) and its merged name."""
     stored = trips.select("pickup_period").distinct()
     return stored.select("pickup_period",
-                         L.normalize_period(F.col("pickup_period")).alias("normalized"))
+                         L.normalize_period("pickup_period").alias("normalized"))
 
 
 # Zone lookup only ------------------------------------------------------------

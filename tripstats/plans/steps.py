@@ -35,33 +35,34 @@ def rate_code_modes(dedup: DataFrame) -> DataFrame:
 
 
 def season_labels_metered(raw: DataFrame) -> DataFrame:
-    p, d = F.col(YELLOW.pickup_col), F.col(YELLOW.dropoff_col)
-    return raw.select(p.alias("pickup_time"), d.alias("dropoff_time"),
+    p, d = YELLOW.pickup_col, YELLOW.dropoff_col
+    return raw.select(F.col(p).alias("pickup_time"), F.col(d).alias("dropoff_time"),
                       L.season_metered(p, d).alias("season"))
 
 
 def season_labels_fhv(raw: DataFrame) -> DataFrame:
-    p, d = F.col(FHV.pickup_col), F.col(FHV.dropoff_col)
-    return raw.select(p.alias("pickup_time"), d.alias("dropoff_time"),
+    p, d = FHV.pickup_col, FHV.dropoff_col
+    return raw.select(F.col(p).alias("pickup_time"), F.col(d).alias("dropoff_time"),
                       L.season_fhv(p, d).alias("season"))
 
 
 def season_labels_by_month(raw: DataFrame, pickup_col: str) -> DataFrame:
-    p = F.col(pickup_col)
-    return raw.select(p.alias("pickup_time"), L.season_by_month(p).alias("season"))
+    return raw.select(F.col(pickup_col).alias("pickup_time"),
+                      L.season_by_month(pickup_col).alias("season"))
 
 
 def period_labels(raw: DataFrame, pickup_col: str, dropoff_col: str, metered: bool) -> DataFrame:
     label = L.period_metered if metered else L.period_fhv
-    p, d = F.col(pickup_col), F.col(dropoff_col)
-    return raw.select(p.alias("pickup_time"), d.alias("dropoff_time"),
-                      label(p).alias("pickup_period"), label(d).alias("dropoff_period"))
+    return raw.select(F.col(pickup_col).alias("pickup_time"),
+                      F.col(dropoff_col).alias("dropoff_time"),
+                      label(pickup_col).alias("pickup_period"),
+                      label(dropoff_col).alias("dropoff_period"))
 
 
 def weekday_labels(raw: DataFrame, pickup_col: str) -> DataFrame:
-    p = F.col(pickup_col)
-    return raw.select(p.alias("pickup_time"), L.weekday_number(p).alias("day_number"),
-                      L.weekday_name(p).alias("day_name"))
+    return raw.select(F.col(pickup_col).alias("pickup_time"),
+                      L.weekday_number(pickup_col).alias("day_number"),
+                      L.weekday_name(pickup_col).alias("day_name"))
 
 
 def preview_first_rows(raw: DataFrame, pickup_col: str, n: int = 5) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripstats.operators.cleaning import is_positive
-from tripstats.plans.analytics import in_year
+from tripstats.functions.labels import in_year
+from tripstats.operators.cleaning import is_positive_sql
 from tripstats.plans.ingest import ingest_trips
 from tripstats.services import YELLOW, ServiceSpec
 from tripstats.session import fresh_folder
@@ -73,7 +73,7 @@ def pickups_per_window(stream: DataFrame, pickup_col: str, minutes: int = 15,
                        year: int = 2019) -> DataFrame:
     """Pickups per tumbling wall-clock window of ``minutes`` (pickups of ``year`` only)."""
     p = F.col(pickup_col)
-    counted = stream.where(in_year(p, year)).groupBy(
+    counted = stream.where(in_year(pickup_col, year)).groupBy(
         F.window(p, f"{minutes} minutes").alias("w")).agg(F.count(F.lit(1)).alias("n_trips"))
     return counted.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "n_trips")
@@ -82,7 +82,7 @@ def pickups_per_window(stream: DataFrame, pickup_col: str, minutes: int = 15,
 def zone_revenue_running(stream: DataFrame) -> DataFrame:
     """Running trips and revenue per pickup location over rows with positive
     distance and fare."""
-    valid = stream.where(is_positive(F.col("trip_distance")) & is_positive(F.col("fare_amount")))
+    valid = stream.where(f"{is_positive_sql('trip_distance')} AND {is_positive_sql('fare_amount')}")
     return valid.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"))
 
@@ -98,7 +98,7 @@ def watermarked_hourly_counts(stream: DataFrame, pickup_col: str, delay: str = "
     """
     p = F.col(pickup_col)
     event = wall_clock_to_instant(p).alias("_event")
-    timed = stream.where(in_year(p, year)).select(event)
+    timed = stream.where(in_year(pickup_col, year)).select(event)
     counted = timed.withWatermark("_event", delay).groupBy(
         F.window("_event", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_trips"))
     return counted.select(instant_to_wall_clock(F.col("w.start")).alias("window_start"),
