@@ -33,39 +33,42 @@ def pagerank(
 
     Solves r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/W(a) + sum_{dangling} r(x)/N),
     where W(a) is a's total outgoing weight and dangling nodes have none, by
-    power iteration until the L1 change of an iteration is below ``tol``.
-    Returns ``node``, ``rank``; ranks sum to 1.
+    power iteration until the L1 change over ``check_every`` iterations is below
+    ``tol``. Each iteration reads the previous ranks through a checkpoint, so the
+    plan of an iteration has a fixed size. Returns ``node``, ``rank``; ranks sum
+    to 1.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     transitions = _checkpointed(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
     nodes = graph_nodes(edges)
-    flags = _checkpointed(nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False)
-                                                       .alias("_dangling")), "node", "left")
-                          .select("node", F.coalesce("_dangling", F.lit(True)).alias("dangling")))
+    flags = _checkpointed(
+        nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")),
+                   "node", "left")
+        .select("node", F.col("_has_out").isNull().alias("dangling"), F.lit(1).alias("_k")))
     n = flags.count()
     if n == 0:
         return flags.select("node", F.lit(0.0).alias("rank"))
     ranks = _checkpointed(flags.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
+    previous = ranks
     for i in range(1, max_iter + 1):
+        # one-row total of the ranks held by dangling nodes, spread evenly to all
         dangling_mass = ranks.where("dangling").agg(
             F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dm"), F.lit(1).alias("_k"))
         spread = ranks.join(transitions, ranks["node"] == transitions["src"]).groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        base = ranks.select("node", "dangling", F.col("rank").alias("_old"), F.lit(1).alias("_k"))
-        new = (base.join(spread, "node", "left").join(F.broadcast(dangling_mass), "_k")
-               .select("node", "dangling", "_old",
-                       (F.lit((1.0 - damping) / n)
-                        + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / n)).alias("rank")))
+        new_rank = (F.lit((1.0 - damping) / n)
+                    + damping * (F.coalesce("_in", F.lit(0.0)) + F.col("_dm") / n))
+        ranks = _checkpointed(
+            flags.join(spread, "node", "left").join(F.broadcast(dangling_mass), "_k")
+            .select("node", "dangling", new_rank.alias("rank")))
         if i % check_every == 0:
-            new = _checkpointed(new)
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new.drop("_old")
+            delta = ranks.join(previous.select("node", F.col("rank").alias("_old")), "node").agg(
+                F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            previous = ranks
             if delta < tol:
                 break
-        else:
-            ranks = new.drop("_old")
     return ranks.select("node", "rank")
 
 
