@@ -137,3 +137,19 @@ def test_warehouse_create_fails_when_table_exists(spark, tiny_dir):
     assert stats.n_columns == 22 and stats.n_rows == warehouse.read("yellow_tripdata").count()
     with pytest.raises(FileExistsError):
         warehouse.create_table("yellow_tripdata", YELLOW.target_schema)
+
+
+def test_reports_from_stored_tables_equal_reports_from_raw(spark, tiny_dir):
+    from tripstats.plans import analytics, reports
+    from tripstats.plans.ingest import combined_trips, load_all_tables, stored_trips, tagged_trips
+
+    warehouse = TripWarehouse.fresh(spark, "all_tables")
+    stats = load_all_tables(warehouse, tiny_dir)
+    assert [s.table_name for s in stats] == ["yellow_tripdata", "green_tripdata", "fhv_tripdata",
+                                             "trip_labels"]
+    assert stats[-1].n_rows == sum(s.n_rows for s in stats[:3])
+    stored = reports.season_counts_stored(warehouse.read("trip_labels"))
+    assert spark_rows(stored) == spark_rows(reports.season_counts_stored(combined_trips(spark, tiny_dir)))
+    hourly = analytics.hourly_pickups_by_service(stored_trips(warehouse))
+    assert spark_rows(hourly) == spark_rows(analytics.hourly_pickups_by_service(
+        tagged_trips(spark, tiny_dir)))

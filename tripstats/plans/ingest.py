@@ -197,6 +197,40 @@ def load_service_table(
     return warehouse.stats(spec.table_name)
 
 
+COMBINED_TABLE = "trip_labels"
+
+
+def load_all_tables(warehouse: TripWarehouse, data_dir: str, year: int = 2019) -> list[TableStats]:
+    """Load every service's typed table, then the combined label table from them.
+
+    This is the production path: the deduplicating ingest runs once per service,
+    and reports then read the stored tables (see :func:`stored_trips`).
+    """
+    spark = warehouse.spark
+    stats = [load_service_table(warehouse, read_raw_trips(spark, data_dir, spec), spec, year)
+             for spec in (YELLOW, GREEN, FHV)]
+    labels = combine_trip_labels([warehouse.read(spec.table_name) for spec in (FHV, GREEN, YELLOW)])
+    warehouse.create_table_as(labels, COMBINED_TABLE)
+    return stats + [warehouse.stats(COMBINED_TABLE)]
+
+
+def stored_trips(
+    warehouse: TripWarehouse,
+    services: Sequence[ServiceSpec] = ALL_SERVICES,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Service-tagged trips read from loaded tables, shaped like :func:`tagged_trips`."""
+    if columns is None:
+        columns = (
+            [f.name for f in YELLOW.target_schema.fields]
+            if all(s.metered for s in services)
+            else COMMON_TRIP_COLUMNS
+        )
+    parts = [warehouse.read(spec.table_name).select(F.lit(spec.name).alias("service"), *columns)
+             for spec in services]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_service_ingest(spark: SparkSession, data_dir: str, spec: ServiceSpec) -> DataFrame:
     """Load one service into a new table and return the table as stored."""
     warehouse = TripWarehouse.fresh(spark, f"ingest_{spec.name}")
@@ -232,8 +266,8 @@ def run_ingest_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_combine_trip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise the combined label table as a new table and return it."""
     warehouse = TripWarehouse.fresh(spark, "combined")
-    warehouse.create_table_as(combined_trips(spark, data_dir), "trip_labels")
-    return warehouse.read("trip_labels")
+    warehouse.create_table_as(combined_trips(spark, data_dir), COMBINED_TABLE)
+    return warehouse.read(COMBINED_TABLE)
 
 
 def run_conform_green(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstats.functions import labels as L
 from tripstats.functions.labels import in_year
-from tripstats.operators.cleaning import SOURCE_FILE, dedup_counted, dedup_rows
+from tripstats.operators.cleaning import SOURCE_FILE, dedup_counted, dedup_rows, nan_to_null
 from tripstats.operators.zones import join_zones, unmatched_locations
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import ingest_trips, tagged_trips
@@ -93,13 +93,14 @@ def late_rows_per_file(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 def cross_file_repeats(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Per file: its distinct rows that also occur in another file of the service.
 
-    Rows are first made distinct per file (map-side combined), then grouped by
-    content; a content group holds at most one row per file.
+    One shuffle by row content. Each map task first merges its rows into
+    (content, set of files) pairs, so repeated copies are combined before the
+    exchange; a content's file set holds at most one entry per file.
     """
-    per_file = dedup_rows(raw)
-    content = [c for c in per_file.columns if c != SOURCE_FILE]
-    n_files = F.count(F.lit(1)).over(Window.partitionBy(*content))
-    shared = per_file.withColumn("_n_files", n_files).where(F.col("_n_files") >= 2)
+    clean = nan_to_null(raw)
+    content = [c for c in clean.columns if c != SOURCE_FILE]
+    files = clean.groupBy(*content).agg(F.collect_set(SOURCE_FILE).alias("_files"))
+    shared = files.where(F.size("_files") >= 2).select(F.explode("_files").alias(SOURCE_FILE))
     return shared.groupBy(SOURCE_FILE).agg(_count().alias("n_shared_rows")).select(
         F.lit(spec.name).alias("service"), SOURCE_FILE, "n_shared_rows")
 
