@@ -48,6 +48,10 @@ CASES = {
                    loads.QUARANTINE_INVALID_METERED_TRIPS_SQL),
     "components": (flows.run_zone_flow_connected_components,
                    flows.ZONE_FLOW_CONNECTED_COMPONENTS_SQL),
+    "top_zone_per_service": (analytics.run_top_pickup_zone_per_service,
+                             analytics.TOP_PICKUP_ZONE_PER_SERVICE_SQL),
+    "fhv_base_months": (analytics.run_fhv_base_monthly_activity,
+                        analytics.FHV_BASE_MONTHLY_ACTIVITY_SQL),
     "stream_windows": (streaming.run_streaming_pickups_per_15min_window,
                        streaming.STREAMING_PICKUPS_PER_15MIN_WINDOW_SQL),
 }

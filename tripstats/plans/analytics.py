@@ -574,3 +574,50 @@ SERVICE_ZONE_PICKUP_SHARE_SQL = with_loaded_trips(
     """SELECT service, service_zone, n_trips, n_trips / sum(n_trips) OVER (PARTITION BY service) AS share
        FROM (SELECT t.service, z.service_zone, count(*) AS n_trips FROM loaded_trips t
              JOIN zone_lookup z ON t.pickup_location_id = z.LocationID GROUP BY 1, 2)""")
+
+
+# Per-service views -----------------------------------------------------------------
+
+
+def top_pickup_zone_per_service(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The busiest pickup zone name(s) of each service, ties included."""
+    joined = join_zones(trips.select("service", "pickup_location_id"), zones)
+    counts = joined.groupBy("service", F.col("Zone").alias("zone")).agg(
+        _count().alias("pickup_count"))
+    ranked = rank_within(counts, "service", [F.col("pickup_count").desc()], 1)
+    return ranked.select("service", "zone", "pickup_count")
+
+
+def fhv_base_monthly_activity(fhv_dedup: DataFrame, year: int = 2019) -> DataFrame:
+    """For-hire trips per normalised dispatching base and pickup month of ``year``."""
+    rows = fhv_dedup.where(in_year("pickup_datetime", year))
+    base = F.upper(F.trim(F.col("dispatching_base_num"))).alias("base")
+    return rows.groupBy(base, F.month("pickup_datetime").alias("month")).agg(
+        _count().alias("n_trips"))
+
+
+def run_top_pickup_zone_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest pickup zone name of each service."""
+    return top_pickup_zone_per_service(_all(spark, data_dir), read_zone_lookup(spark, data_dir))
+
+
+def run_fhv_base_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per for-hire base and 2019 month, after per-file deduplication."""
+    from tripstats.operators.cleaning import dedup_rows
+    from tripstats.sources.raw import read_raw_trips, select_prefix
+
+    raw = read_raw_trips(spark, data_dir, FHV)
+    return fhv_base_monthly_activity(dedup_rows(select_prefix(raw, FHV.prefix(2019))))
+
+
+TOP_PICKUP_ZONE_PER_SERVICE_SQL = with_loaded_trips(
+    """SELECT service, zone, pickup_count FROM (
+         SELECT service, zone, pickup_count,
+                max(pickup_count) OVER (PARTITION BY service) AS best
+         FROM (SELECT t.service, z.Zone AS zone, count(*) AS pickup_count
+               FROM loaded_trips t JOIN zone_lookup z ON t.pickup_location_id = z.LocationID
+               GROUP BY 1, 2)) WHERE pickup_count = best""")
+FHV_BASE_MONTHLY_ACTIVITY_SQL = with_loaded_trips(
+    f"""SELECT upper(trim(dispatching_base_num)) AS base,
+          CAST(month(pickup_time) AS INTEGER) AS month, count(*) AS n_trips
+        FROM fhv_tripdata WHERE {_IN_2019} GROUP BY 1, 2""")
