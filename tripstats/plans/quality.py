@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.functions import labels as L
 from tripstats.functions.labels import in_year
 from tripstats.operators.cleaning import SOURCE_FILE, dedup_counted, dedup_rows, nan_to_null
 from tripstats.operators.zones import join_zones, unmatched_locations
