@@ -41,7 +41,7 @@ def test_window_counts_survive_a_restart(spark, tiny_dir):
             _land(raw.where(F.col("source_file") == name), landing, f"{i:04d}.parquet")
         stream = jobs.trip_stream(spark, landing, schema, max_files_per_trigger=2)
         jobs.run_complete(jobs.pickups_per_window(stream, YELLOW.pickup_col), result, ckpt)
-    got = spark_rows(spark.read.parquet(result))
+    got = spark_rows(jobs.read_latest(spark, result))
     want = duck_rows(duck_for(tiny_dir), jobs.STREAMING_PICKUPS_PER_15MIN_WINDOW_SQL)
     assert got == want
 

@@ -4,10 +4,12 @@ Raw trip files land in a folder; each job reads them with the file stream source
 keeps its aggregation state in a checkpoint folder and writes results with
 ``foreachBatch`` so that a restarted query neither loses nor double counts rows:
 
-* complete-mode aggregates overwrite their result table each micro-batch (the
-  state in the checkpoint holds the totals);
-* append-mode results and ingested rows are written to one folder per batch id,
-  overwritten if a batch is replayed after a failure.
+* complete-mode aggregates write each micro-batch's full result as a snapshot in
+  its own batch folder (the state in the checkpoint holds the totals); the
+  latest snapshot is the current result;
+* append-mode results and ingested rows are written to one folder per batch id.
+
+Only a batch replayed after a failure rewrites a folder, and only its own.
 
 The ``run_*`` helpers use the ``availableNow`` trigger: they process everything
 that has arrived, in as many micro-batches as the source limits allow, then stop.
@@ -108,12 +110,6 @@ def watermarked_hourly_counts(stream: DataFrame, pickup_col: str, delay: str = "
 # Sinks ---------------------------------------------------------------------------------
 
 
-def _overwrite_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _batch_folder(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
@@ -122,9 +118,10 @@ def _batch_folder(path: str, transform=None):
 
 
 def run_complete(agg: DataFrame, result_path: str, checkpoint: str) -> None:
-    """Run a streaming aggregate over all arrived files; the result table holds totals."""
+    """Run a streaming aggregate over all arrived files; each batch writes a snapshot
+    of the totals (read the current one with :func:`read_latest`)."""
     query = (agg.writeStream.outputMode("complete")
-             .foreachBatch(_overwrite_table(result_path))
+             .foreachBatch(_batch_folder(result_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -139,6 +136,13 @@ def run_append(rows: DataFrame, result_path: str, checkpoint: str, transform=Non
     query.awaitTermination()
 
 
+def read_latest(spark: SparkSession, result_path: str) -> DataFrame:
+    """The newest snapshot written by :func:`run_complete`."""
+    snapshots = spark.read.parquet(result_path)
+    latest = snapshots.agg(F.max(BATCH_COL)).first()[0]
+    return snapshots.where(F.col(BATCH_COL) == latest).drop(BATCH_COL)
+
+
 def read_batches(spark: SparkSession, result_path: str, schema: StructType) -> DataFrame:
     """All rows written by :func:`run_append`, in ``schema`` (no batch column)."""
     return spark.read.schema(schema).parquet(f"{result_path}/{BATCH_COL}=*")
@@ -168,7 +172,7 @@ def run_streaming_pickups_per_15min_window(spark: SparkSession, data_dir: str) -
     root = fresh_folder(spark, "stream_windows")
     agg = pickups_per_window(_raw_yellow_stream(spark, data_dir), YELLOW.pickup_col)
     run_complete(agg, f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return read_latest(spark, f"{root}/result")
 
 
 def run_streaming_zone_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def run_streaming_zone_revenue_totals(spark: SparkSession, data_dir: str) -> Dat
     root = fresh_folder(spark, "stream_zone_revenue")
     run_complete(zone_revenue_running(_raw_yellow_stream(spark, data_dir)),
                  f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return read_latest(spark, f"{root}/result")
 
 
 def run_streaming_watermarked_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
