@@ -73,10 +73,11 @@ def positive_distance_and_fare() -> str:
     return f"CASE WHEN {_EXISTS} THEN {valid} ELSE false END"
 
 
-def cleaned_before_filter(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataFrame:
+def cleaned_before_filter(raw: DataFrame, spec: ServiceSpec, year: int = 2019,
+                          fill_codes: bool = True) -> DataFrame:
     """Raw-named rows after dedup and (metered) rate-code fill, before the filter."""
     dedup = dedup_selected(raw, spec, year)
-    return fill_rate_codes(dedup) if spec.metered else dedup
+    return fill_rate_codes(dedup) if spec.metered and fill_codes else dedup
 
 
 def label_columns(spec: ServiceSpec) -> dict[str, str]:
@@ -117,10 +118,19 @@ def to_typed_trips(clean: DataFrame, spec: ServiceSpec, keep: Sequence[str] = ()
 
 
 def ingest_trips(
-    raw: DataFrame, spec: ServiceSpec, year: int = 2019, keep_source_file: bool = False
+    raw: DataFrame,
+    spec: ServiceSpec,
+    year: int = 2019,
+    keep_source_file: bool = False,
+    fill_codes: bool = True,
 ) -> DataFrame:
-    """The whole pipeline for one service: raw feed -> typed trip rows."""
-    clean = cleaned_before_filter(raw, spec, year)
+    """The whole pipeline for one service: raw feed -> typed trip rows.
+
+    The rate-code fill changes ``rate_code_id`` and nothing else (it neither adds
+    nor removes rows), so callers that drop that column may pass
+    ``fill_codes=False`` to skip building it.
+    """
+    clean = cleaned_before_filter(raw, spec, year, fill_codes)
     if spec.metered:
         clean = clean.where(positive_distance_and_fare())
     return to_typed_trips(clean, spec, keep=[SOURCE_FILE] if keep_source_file else [])
@@ -135,9 +145,10 @@ def conform_raw(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     return conform_schema(raw, plain, spec.renames, keep=[SOURCE_FILE])
 
 
-def service_trips(spark: SparkSession, data_dir: str, spec: ServiceSpec) -> DataFrame:
+def service_trips(spark: SparkSession, data_dir: str, spec: ServiceSpec,
+                  fill_codes: bool = True) -> DataFrame:
     """Typed trip rows of one service, computed from its raw feed."""
-    return ingest_trips(read_raw_trips(spark, data_dir, spec), spec)
+    return ingest_trips(read_raw_trips(spark, data_dir, spec), spec, fill_codes=fill_codes)
 
 
 def tagged_trips(
@@ -157,8 +168,9 @@ def tagged_trips(
             if all(s.metered for s in services)
             else COMMON_TRIP_COLUMNS
         )
+    fill_codes = "rate_code_id" in columns
     parts = [
-        service_trips(spark, data_dir, spec).select(
+        service_trips(spark, data_dir, spec, fill_codes).select(
             F.lit(spec.name).alias("service"), *[F.col(c) for c in columns]
         )
         for spec in services
@@ -180,7 +192,7 @@ def combine_trip_labels(trip_tables: Sequence[DataFrame]) -> DataFrame:
 def combined_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined label rows of all three services, computed from the raw feeds."""
     return combine_trip_labels(
-        [service_trips(spark, data_dir, spec) for spec in (FHV, GREEN, YELLOW)]
+        [service_trips(spark, data_dir, spec, fill_codes=False) for spec in (FHV, GREEN, YELLOW)]
     )
 
 

@@ -246,7 +246,8 @@ def run_object_arrival_lag_by_month(spark: SparkSession, data_dir: str) -> DataF
 def run_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded 2019 trips per month and those delivered more than 60 days late."""
     parts = [
-        ingest_trips(read_raw_trips(spark, data_dir, spec), spec, keep_source_file=True).select(
+        ingest_trips(read_raw_trips(spark, data_dir, spec), spec, keep_source_file=True,
+                     fill_codes=False).select(
             F.lit(spec.name).alias("service"), "pickup_time", SOURCE_FILE)
         for spec in ALL_SERVICES
     ]

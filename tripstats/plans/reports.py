@@ -257,31 +257,32 @@ def run_top_service_zone_by_lookup_rows(spark: SparkSession, data_dir: str) -> D
 
 def run_top_zone_by_revenue_yellow_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top revenue zone over the yellow table taken twice (every yellow total doubled)."""
-    yellow = service_trips(spark, data_dir, YELLOW)
+    yellow = service_trips(spark, data_dir, YELLOW, fill_codes=False)
     return top_zone_by_revenue([yellow, yellow], read_zone_lookup(spark, data_dir))
 
 
 def run_top_zone_by_revenue_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top revenue zone over yellow and green trips, each counted once."""
-    tables = [service_trips(spark, data_dir, spec) for spec in (YELLOW, GREEN)]
+    tables = [service_trips(spark, data_dir, spec, fill_codes=False) for spec in (YELLOW, GREEN)]
     return top_zone_by_revenue(tables, read_zone_lookup(spark, data_dir))
 
 
 def run_top_pickup_zone_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone name with the most pickups over all three services."""
-    tables = [service_trips(spark, data_dir, spec) for spec in ALL_SERVICES]
+    tables = [service_trips(spark, data_dir, spec, fill_codes=False) for spec in ALL_SERVICES]
     return top_pickup_zone(tables, read_zone_lookup(spark, data_dir))
 
 
 def run_top_pickup_service_zone_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service zone with the most pickups over all three services."""
-    tables = [service_trips(spark, data_dir, spec) for spec in ALL_SERVICES]
+    tables = [service_trips(spark, data_dir, spec, fill_codes=False) for spec in ALL_SERVICES]
     return top_pickup_service_zone(tables, read_zone_lookup(spark, data_dir))
 
 
 def run_zone_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and paid amount per metered service and pickup zone name."""
-    metered = tagged_trips(spark, data_dir, METERED_SERVICES)
+    metered = tagged_trips(spark, data_dir, METERED_SERVICES,
+                           columns=["pickup_location_id", "total_amount"])
     return zone_revenue_totals(metered, read_zone_lookup(spark, data_dir))
 
 
