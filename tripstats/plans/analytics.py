@@ -22,6 +22,7 @@ from tripstats.operators.topk import rank_within
 from tripstats.operators.zones import join_zones
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import tagged_trips
+from tripstats.schemas import METERED_TRIP_SCHEMA
 from tripstats.services import ALL_SERVICES, FHV, METERED_SERVICES
 from tripstats.sources.raw import read_zone_lookup
 
@@ -328,8 +329,11 @@ def _all(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_trips(spark, data_dir, ALL_SERVICES)
 
 
-def _metered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_trips(spark, data_dir, METERED_SERVICES)
+def _metered(spark: SparkSession, data_dir: str, with_rate_code: bool = False) -> DataFrame:
+    """Metered trips; the rate-code column (and its fill) only when asked for."""
+    columns = [f.name for f in METERED_TRIP_SCHEMA.fields
+               if with_rate_code or f.name != "rate_code_id"]
+    return tagged_trips(spark, data_dir, METERED_SERVICES, columns=columns)
 
 
 def run_hourly_pickups_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +388,7 @@ def run_average_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fare_per_mile_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare per mile per metered service and rate code."""
-    return fare_per_mile_by_rate_code(_metered(spark, data_dir))
+    return fare_per_mile_by_rate_code(_metered(spark, data_dir, with_rate_code=True))
 
 
 def run_weekday_hour_pickup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
