@@ -63,3 +63,12 @@ def test_first_rows_per_file_are_limited_before_the_shuffle(spark, tiny_dir):
 def test_no_python_in_the_row_path(spark, tiny_dir, job):
     plan = _plan(job(spark, tiny_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cross_file_repeats_shuffle_rows_once(spark, tiny_dir):
+    from tripstats.services import YELLOW as Y
+    from tripstats.sources.raw import read_raw_trips
+
+    plan = _plan(quality.cross_file_repeats(read_raw_trips(spark, tiny_dir, Y), Y))
+    # one exchange by row content (after a map-side merge), one small one by file
+    assert plan.count("Exchange hashpartitioning") == 2 and "Window" not in plan
