@@ -86,3 +86,16 @@ def test_no_trips_give_no_rows(spark):
                    reports.top_weekday_stored, reports.top_weekday_number,
                    reports.top_weekday_name):
         assert report(empty).count() == 0
+
+
+def test_busiest_zone_per_service_keeps_ties_and_merges_shared_names(spark):
+    from tripstats.plans.analytics import top_pickup_zone_per_service
+
+    zones = R.zones_fixture(spark)
+    trips = spark.createDataFrame(
+        [("yellow", 56), ("yellow", 57), ("yellow", 1), ("yellow", 1), ("yellow", 266),
+         ("yellow", 266), ("yellow", 266), ("green", 2), ("green", 3), ("fhv", None)],
+        "service string, pickup_location_id bigint")
+    got = {tuple(r) for r in top_pickup_zone_per_service(trips, zones).collect()}
+    assert got == {("yellow", "zone_56", 2), ("yellow", "zone_1", 2), ("green", "zone_2", 1),
+                   ("green", "zone_3", 1)}
