@@ -99,3 +99,15 @@ def test_busiest_zone_per_service_keeps_ties_and_merges_shared_names(spark):
     got = {tuple(r) for r in top_pickup_zone_per_service(trips, zones).collect()}
     assert got == {("yellow", "zone_56", 2), ("yellow", "zone_1", 2), ("green", "zone_2", 1),
                    ("green", "zone_3", 1)}
+
+
+def test_fhv_bases_are_trimmed_and_upper_cased(spark):
+    from tripstats.plans.quality import fhv_base_trip_counts
+
+    raw = R.fhv(spark,
+                {"dispatching_base_num": "b00123 ", "Affiliated_base_number": "B00123"},
+                {"dispatching_base_num": "B00123", "Affiliated_base_number": "B09999",
+                 "SR_Flag": 1.0},
+                {"dispatching_base_num": None, "Affiliated_base_number": None})
+    got = {tuple(r) for r in fhv_base_trip_counts(raw).collect()}
+    assert got == {("B00123", 2, 1, 1), (None, 1, 0, 0)}
