@@ -111,3 +111,20 @@ def test_fhv_bases_are_trimmed_and_upper_cased(spark):
                 {"dispatching_base_num": None, "Affiliated_base_number": None})
     got = {tuple(r) for r in fhv_base_trip_counts(raw).collect()}
     assert got == {("B00123", 2, 1, 1), (None, 1, 0, 0)}
+
+
+def test_object_arrival_lag_counts_only_monthly_trip_objects(spark):
+    from tripstats.plans.quality import object_arrival_lag_by_month
+
+    # object listing made up for the test
+    objects = spark.createDataFrame([
+        ("yellow/2019/yellow_tripdata_2019-01-p000-000.parquet", 10, dt.datetime(2019, 2, 11, 12, 0)),
+        ("yellow/2019/yellow_tripdata_2019-01-p001-000.parquet", 10, dt.datetime(2019, 1, 31, 12, 0)),
+        ("yellow/2019/yellow_tripdata_2019-13-p000-000.parquet.tmp", 1, dt.datetime(2019, 3, 1)),
+        ("yellow/2019/_SUCCESS-p000", 0, dt.datetime(2019, 3, 1)),
+        ("yellow/2019_reprocessed/yellow_tripdata_2019-q1-p000.parquet", 5, dt.datetime(2020, 1, 1)),
+        ("green/2019/green_tripdata_2019-12-p000-000.parquet", 7, dt.datetime(2019, 12, 30, 23, 0)),
+    ], "object_name string, size_bytes bigint, updated_at timestamp_ntz")
+    got = {(r.service, r.month): (r.n_objects, r.max_lag_days)
+           for r in object_arrival_lag_by_month(objects).collect()}
+    assert got == {("yellow", 1): (2, 10), ("green", 12): (1, -2)}
