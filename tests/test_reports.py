@@ -128,3 +128,21 @@ def test_object_arrival_lag_counts_only_monthly_trip_objects(spark):
     got = {(r.service, r.month): (r.n_objects, r.max_lag_days)
            for r in object_arrival_lag_by_month(objects).collect()}
     assert got == {("yellow", 1): (2, 10), ("green", 12): (1, -2)}
+
+
+def test_late_arrivals_use_sixty_days_after_month_end(spark):
+    from tripstats.plans.quality import late_arrival_counts
+
+    # trips and listing made up for the test
+    trips = spark.createDataFrame([
+        ("yellow", dt.datetime(2019, 1, 20, 8, 0), "f_early"),
+        ("yellow", dt.datetime(2019, 1, 21, 8, 0), "f_late"),
+        ("yellow", dt.datetime(2019, 1, 22, 8, 0), "f_unlisted"),
+        ("yellow", dt.datetime(2018, 12, 31, 8, 0), "f_late"),
+    ], "service string, pickup_time timestamp_ntz, source_file string")
+    objects = spark.createDataFrame([
+        ("f_early", 1, dt.datetime(2019, 4, 2, 0, 0)),      # exactly 60 days after Feb 1
+        ("f_late", 1, dt.datetime(2019, 4, 2, 0, 0, 1)),    # one second more
+    ], "object_name string, size_bytes bigint, updated_at timestamp_ntz")
+    got = [tuple(r) for r in late_arrival_counts(trips, objects).collect()]
+    assert got == [("yellow", 1, 3, 1)]
