@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.llm import bpe_codec, source_mixing, token_counts, token_files, vector_search
+from tripstats.llm import (
+    bpe_codec,
+    byte_network,
+    quality_rules,
+    source_mixing,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from tripstats.session import fresh_folder
 
 
@@ -52,3 +61,29 @@ def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all vectors."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def hash_remainder(divisor: int):
+    """crc32 of the document id as text, modulo ``divisor``: who is held out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt without the held-out quarter of the labels."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels.where(hash_remainder(4) != 2))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, threshold=0.3)
+    return scored.select("doc_id", (hash_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def run_quality_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt without the held-out third of the labels."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    network = byte_network.fit_quality(docs, labels.where(hash_remainder(3) != 1))
+    scored = byte_network.score_quality(docs.select("doc_id", "text"), network, threshold=0.5)
+    return scored.select("doc_id", (hash_remainder(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based measures and verdict of every document."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
