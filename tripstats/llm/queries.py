@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tripstats.llm import (
     bpe_codec,
     byte_network,
+    license_scan,
+    near_duplicates,
     quality_rules,
     source_mixing,
     token_counts,
@@ -87,3 +89,13 @@ def run_quality_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based measures and verdict of every document."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or carries a notice of."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
