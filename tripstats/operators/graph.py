@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.session import scratch_root
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
+    scratch_root(df.sparkSession)  # names a checkpoint folder where a local session has none
     return df.checkpoint(eager=True)
 
 
@@ -35,8 +38,8 @@ def pagerank(
     where W(a) is a's total outgoing weight and dangling nodes have none, by
     power iteration until the L1 change over ``check_every`` iterations is below
     ``tol``. Each iteration reads the previous ranks through a checkpoint, so the
-    plan of an iteration has a fixed size. Returns ``node``, ``rank``; ranks sum
-    to 1.
+    plan of an iteration has a fixed size. Raises if ``max_iter`` iterations are too few.
+    Returns ``node``, ``rank``; ranks sum to 1.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -63,35 +66,40 @@ def pagerank(
         ranks = _checkpointed(
             flags.join(spread, "node", "left").join(F.broadcast(dangling_mass), "_k")
             .select("node", "dangling", new_rank.alias("rank")))
-        if i % check_every == 0:
+        if i % check_every == 0 or i == max_iter:
             delta = ranks.join(previous.select("node", F.col("rank").alias("_old")), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             previous = ranks
             if delta < tol:
-                break
-    return ranks.select("node", "rank")
+                return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta:g} after {max_iter} iterations")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph of ``src``-``dst`` links.
 
-    Each node starts with its own id as label and repeatedly takes the smallest
-    label among itself and its neighbours; at the fixed point the label is the
-    smallest node id of the component. Returns ``node``, ``component``.
+    Links are rewired until every node points straight at the smallest node of its
+    component: first each node hands its larger neighbours to the smallest it knows, then
+    its smaller ones. The number of rounds grows with the logarithm of the graph's width,
+    and rounds go on until no link changes. Returns ``node``, ``component``.
     """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                          F.col("src").alias("dst")))
-    links = _checkpointed(links.where(F.col("src") != F.col("dst")).distinct())
-    labels = _checkpointed(graph_nodes(edges).select("node", F.col("node").alias("component")))
-    for _ in range(max_iter):
-        offered = labels.join(links, labels["node"] == links["src"]).groupBy(
-            F.col("dst").alias("node")).agg(F.min("component").alias("_offer"))
-        new = labels.join(offered, "node", "left").select(
-            "node", F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_offer", "component")).alias("component"))
-        new = _checkpointed(new)
-        changed = new.where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if changed == 0:
+    nodes = graph_nodes(edges)
+    links = _checkpointed(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to")).distinct())
+    state = None
+    while True:
+        both = links.union(links.select("to", "node"))
+        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("_least"))
+        handed = both.join(least, "node").where("to > node").select(F.col("to").alias("node"), F.col("_least").alias("to"))
+        handed = handed.where("node != to").distinct()
+        least = handed.groupBy("node").agg(F.min("to").alias("_least"))
+        joined = handed.join(least, "node")
+        links = _checkpointed(
+            joined.where("to != _least").select(F.col("to").alias("node"), F.col("_least").alias("to"))
+            .union(least.select("node", "_least")).distinct())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels
+        state = now
+    found = links.select("node", F.col("to").alias("_to"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("_to", "node").alias("component"))
