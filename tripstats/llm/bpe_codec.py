@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripstats.llm.lexicon import Lexicon
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words, split_words
 
-COUNTED_AT_ONCE = 300_000
+COUNTED_AT_ONCE = 150_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -82,29 +82,32 @@ def _codec(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
     return ChunkEncoder(special, encode_words, combine)
 
 
-def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str, digests: bool = False) -> DataFrame:
-    """Add the ids of every text and the text decoded from them.
+CODED = {"ids": "binary", "decoded": "string", "ids_sha256": "string", "decoded_sha256": "string"}
 
-    Adds ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded``;
-    with ``digests`` the last two are replaced by ``ids_sha256`` and ``decoded_sha256``,
-    which keeps long texts from travelling back. Ids are those of the tokenizers library
-    without added special tokens, the decoded text keeps special tokens. A null text
-    counts as empty: no ids and an empty text. Columns of the added names are replaced.
+
+def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
+                      wanted: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
+    """Add ``n_tokens`` and the wanted columns to every row.
+
+    ``ids`` are little-endian unsigned 32-bit integers, ``decoded`` is the text decoded
+    from them; ``ids_sha256`` and ``decoded_sha256`` are their digests. Ids are those of
+    the tokenizers library without added special tokens, the decoded text keeps special
+    tokens. A null text counts as empty: no ids and an empty text. Columns of the added
+    names are replaced.
     """
-    fields = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
-    kinds = ("string", "string") if digests else ("binary", "string")
 
-    @F.pandas_udf(f"n_tokens long, {fields[0]} {kinds[0]}, {fields[1]} {kinds[1]}")
+    @F.pandas_udf(", ".join(["n_tokens long", *(f"{c} {CODED[c]}" for c in wanted)]))
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(lexicon_uri, tokenizer_path)
         for texts in batches:
             rows = []
             for values in codec.encode(texts.tolist()):
                 ids, decoded = codec.combine(values)
-                n = len(ids) // 4
-                rows.append((n, sha256(ids).hexdigest(), sha256(decoded.encode()).hexdigest()) if digests
-                            else (n, ids, decoded))
-            yield pd.DataFrame(rows, columns=["n_tokens", *fields])
+                made = {"ids": lambda ids=ids: ids, "decoded": lambda d=decoded: d,
+                        "ids_sha256": lambda ids=ids: sha256(ids).hexdigest(),
+                        "decoded_sha256": lambda d=decoded: sha256(d.encode()).hexdigest()}
+                rows.append((len(ids) // 4, *(made[c]() for c in wanted)))
+            yield pd.DataFrame(rows, columns=["n_tokens", *wanted])
 
     coded = docs.withColumn("_coded", code("text"))
-    return coded.withColumns({c: F.col(f"_coded.{c}") for c in ("n_tokens", *fields)}).drop("_coded")
+    return coded.withColumns({c: F.col(f"_coded.{c}") for c in ("n_tokens", *wanted)}).drop("_coded")

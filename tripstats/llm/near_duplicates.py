@@ -16,37 +16,25 @@ similarity. Draws are grouped into bands; texts that share a band are compared i
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tripstats.operators.graph import connected_components
 from tripstats.session import fresh_folder
 
 SHINGLE = 5
 BUCKETS = 1 << 16       # of hashed shingle counts
-VARIATES = 1 << 12      # rows of random numbers that shingles share
+VARIATES = 1 << 10      # rows of random numbers; a shingle has one row of each kind
 BANDS, ROWS = 12, 4     # at a similarity of 0.8 a pair shares a band in 998 of 1000 cases
 AT_ONCE = 4096
-WORDS_KEPT = 400_000
 # Up to this many ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted 32-bit hashes of a text's shingles, repeated as often as they occur.
 
@@ -55,7 +43,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").lower().split()
     if not words:
         return np.empty(0, "<u4")
-    h = np.fromiter(map(_hashes.__getitem__, words), "u8", len(words))
+    h = np.fromiter(map(xxh3_64_intdigest, words), "u8", len(words))
     n = max(1, len(h) - SHINGLE + 1)
     mixed = np.zeros(n, "u8")
     for i in range(min(SHINGLE, len(h))):
@@ -64,6 +52,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.sort((mixed >> np.uint64(32)).astype("<u4"))
 
 
+def distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.diff(ordered, prepend=ordered[:1] + 1) != 0]
+
+
 def shingle_rarity(texts: DataFrame) -> np.ndarray:
     """Damped inverse frequency of every bucket of hashed shingles, counted once for each text.
 
@@ -74,8 +66,9 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, "i8")
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(np.unique(shingles(text)) % BUCKETS, minlength=BUCKETS) if text else 0
+            for start in range(0, len(batch), 200):
+                own = [distinct(shingles(text)) for text in batch["text"].iloc[start:start + 200]]
+                total += np.bincount(np.concatenate(own) % BUCKETS, minlength=BUCKETS)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": seen, "n": total[seen]})
 
@@ -87,11 +80,11 @@ def shingle_rarity(texts: DataFrame) -> np.ndarray:
     return np.sqrt(1 + np.log(counts.sum() / counts)).astype("f4")
 
 
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _variates() -> tuple[np.ndarray, ...]:
     random = np.random.default_rng(11)
     shape = (VARIATES, BANDS * ROWS)
     r, c = random.gamma(2.0, size=shape), random.gamma(2.0, size=shape)
-    return r.astype("f4"), np.log(c).astype("f4"), random.uniform(size=shape).astype("f4")
+    return r.astype("f4"), (1 / r).astype("f4"), np.log(c).astype("f4"), random.uniform(size=shape).astype("f4")
 
 
 def band_keys(text: str, rarity: np.ndarray, variates: tuple[np.ndarray, ...]) -> np.ndarray | None:
@@ -99,17 +92,23 @@ def band_keys(text: str, rarity: np.ndarray, variates: tuple[np.ndarray, ...]) -
     own, times = np.unique(shingles(text), return_counts=True)
     if not len(own):
         return None
-    r, log_c, beta = variates
+    r, per_r, log_c, beta = variates
     log_weight = np.log(times * rarity[own % BUCKETS]).astype("f4")
     best = np.full(BANDS * ROWS, np.inf, "f4")
     drawn = np.zeros(BANDS * ROWS, "u8")
     columns = np.arange(BANDS * ROWS)
     for start in range(0, len(own), AT_ONCE):
         part = own[start:start + AT_ONCE]
-        rows = (part >> np.uint32(16)) % VARIATES
-        rs, b = r[rows], beta[rows]
-        level = np.floor(log_weight[start:start + AT_ONCE, None] / rs + b)
-        score = log_c[rows] - rs * (level - b + 1)
+        steps, shift, luck = (part >> np.uint32(bits) & np.uint32(VARIATES - 1) for bits in (0, 11, 22))
+        shift = beta.take(shift, axis=0)
+        level = per_r.take(steps, axis=0)
+        level *= log_weight[start:start + AT_ONCE, None]
+        level += shift
+        np.floor(level, out=level)
+        score = level - shift
+        score += 1
+        score *= r.take(steps, axis=0)
+        np.subtract(log_c.take(luck, axis=0), score, out=score)
         first = score.argmin(axis=0)
         least = score[first, columns]
         better = least < best

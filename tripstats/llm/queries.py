@@ -56,7 +56,8 @@ def run_bpe_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lexicon = bpe_codec.build_lexicon(docs, fresh_folder(spark, "lexicon"), tokenizer_path())
-    return bpe_codec.encode_and_decode(docs, lexicon, tokenizer_path(), digests=True).drop("text")
+    digests = ("ids_sha256", "decoded_sha256")
+    return bpe_codec.encode_and_decode(docs, lexicon, tokenizer_path(), digests).drop("text")
 
 
 def run_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -40,7 +41,7 @@ SET_APART = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}")
 DISGUISED = re.compile(r"[0-9@$!|+(€£*#]|(.)\1\1")
 RUN = re.compile(r"(.)\1*")
 LONGEST_WORD = 60
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 def _numbers() -> np.ndarray:
@@ -194,36 +195,39 @@ class ToxicityModel:
 
 
 def fit_weights(texts: Sequence[tuple[str, int]], language: CharacterModel, base_rate: float,
-                features: int = 3000, steps: int = 300, shrink: float = 1e-3) -> ToxicityModel:
+                features: int = 2000, steps: int = 600, shrink: float = 2e-4) -> ToxicityModel:
     """Logistic regression on the features that most set toxic texts apart.
 
     Weights are never negative: no word makes an insult harmless.
     """
-    counts, held, y, earlier = (Counter(), Counter()), [], [], set()
-    known: dict[str, list[str]] = {}
+    counts, known, earlier = (Counter(), Counter()), {}, set()
+    distinct: list[tuple[str, int]] = []
+
+    def own_features(text: str) -> set[str]:
+        own = {f for w in spaced_words(text, language) for f in word_features(w)}
+        for c in set(text.split()):
+            if c not in known:
+                known[c] = tuple(sys.intern(f) for w in restored_words(c, language) for f in word_features(w))
+            own.update(known[c])
+        return own
+
     for text, toxic in texts:
-        chunks = set(text.split())
-        copies = copy_keys(chunks)
-        if copies & earlier:
-            continue  # a near copy would make its chance words look telling
-        earlier |= copies
-        for c in chunks:
-            known[c] = known[c] if c in known else [f for w in restored_words(c, language) for f in word_features(w)]
-        own = {f for c in chunks for f in known[c]}
-        own.update(f for w in spaced_words(text, language) for f in word_features(w))
-        counts[toxic].update(own)
-        held.append(own)
-        y.append(toxic)
+        copies = copy_keys(set(text.split()))
+        if not copies & earlier:  # a near copy would make its chance words look telling
+            earlier |= copies
+            distinct.append((text, toxic))
+            counts[toxic].update(own_features(text))
+    y = [toxic for _, toxic in distinct]
     y = np.array(y, "f4")
     toxic_n, clean_n = max(float(y.sum()), 1), max(float((1 - y).sum()), 1)
     lift = {f: n * math.log((n / toxic_n) / ((counts[0][f] + 0.5) / clean_n))
             for f, n in counts[1].items() if n > 1 and n / toxic_n > 4 * counts[0][f] / clean_n}
     names = sorted(lift, key=lambda f: (-lift[f], f))[:features]
     places = {f: i for i, f in enumerate(names)}
-    x = np.zeros((len(held), len(names) + 1), "f4")
+    x = np.zeros((len(distinct), len(names) + 1), "f4")
     x[:, -1] = 1
-    for row, own in zip(x, held, strict=True):
-        row[[places[f] for f in own if f in places]] = 1
+    for row, (text, _) in zip(x, distinct, strict=True):
+        row[[places[f] for f in own_features(text) if f in places]] = 1
     rate = min(max(base_rate, 1e-4), 1 - 1e-4)
     share = np.where(y == 1, rate / toxic_n, (1 - rate) / clean_n).astype("f4")
     w = np.zeros(len(names) + 1, "f4")
@@ -252,7 +256,7 @@ def copy_keys(chunks: set[str]) -> set[tuple]:
     return {(0, *least[:3]), (1, *least[3:])}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Learn from labelled documents (``doc_id``, ``toxic``) and the language of all.
 
     At most ``per_class`` toxic and as many clean documents are used, picked by a hash of

@@ -83,7 +83,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, special: Iterable[str], encode_words: Callable[[list[str]], list],
-                 combine: Callable[[Sequence], object], limit: int = 250_000):
+                 combine: Callable[[Sequence], object], limit: int = 80_000):
         self.special = (*special, *PYTHON_ONLY_SPACES)
         self.encode_words, self.combine, self.limit = encode_words, combine, limit
         self.chunks: dict[str, object] = {}
