@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
     lexicon = bpe_codec.build_lexicon(docs, fresh_folder(spark, "lexicon"), tokenizer_path())
-    coded = bpe_codec.encode_and_decode(docs.select("doc_id", "source", "text"), lexicon, tokenizer_path())
+    coded = bpe_codec.encode_and_decode(docs.select("doc_id", "source", "text"), lexicon, tokenizer_path(), wanted=("ids",))
     return coded.select("doc_id", "source", "n_tokens", "ids")
 
 
