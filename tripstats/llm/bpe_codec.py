@@ -34,7 +34,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 for word in split_words(chunk):
                     found[word] += n
             chunks.clear()
-            return pd.DataFrame({"word": [*found], "n": [*found.values()]})
+            return pd.DataFrame({"word": pd.Series([*found], dtype=object), "n": [*found.values()]})
 
         chunks: Counter = Counter()
         for batch in batches:
@@ -107,7 +107,7 @@ def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
                         "ids_sha256": lambda ids=ids: sha256(ids).hexdigest(),
                         "decoded_sha256": lambda d=decoded: sha256(d.encode()).hexdigest()}
                 rows.append((len(ids) // 4, *(made[c]() for c in wanted)))
-            yield pd.DataFrame(rows, columns=["n_tokens", *wanted])
+            yield pd.DataFrame(rows, columns=["n_tokens", *wanted], dtype=object)
 
     coded = docs.withColumn("_coded", code("text"))
     return coded.withColumns({c: F.col(f"_coded.{c}") for c in ("n_tokens", *wanted)}).drop("_coded")

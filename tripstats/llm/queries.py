@@ -28,6 +28,11 @@ from tripstats.session import fresh_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table; from then on Python workers get rows by the thousand.
+
+    Texts may be long, and Spark's usual ten thousand of them at once would fill a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

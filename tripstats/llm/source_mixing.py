@@ -12,12 +12,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Sources up to this number are broadcast; with more, documents are joined by source.
 BROADCAST_SOURCES = 10_000
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(rates: pd.Series) -> pd.Series:
     """The cumulative probabilities of 0, 1, 2, ... copies, up to where they reach 1."""
 
