@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck_for
+from comparing import assert_same_rows, data_root, duck_for
 from tripstats.plans import analytics, duckdb_sql, flows, ingest, loads, quality, reports, steps
 from tripstats.services import FHV, GREEN, YELLOW
 from tripstats.streaming import jobs as streaming

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from comparing import duck_for
 from tripstats.operators.graph import connected_components, pagerank
 from tripstats.plans import analytics, flows, models
 from tripstats.plans.ingest import metered_trips, tagged_trips
@@ -129,5 +129,23 @@ def test_profile_clusters_and_forecast_cover_locations(spark, tiny_dir):
         r[0] for r in located.select("pickup_location_id").distinct().collect()}
     assert sum(r.n_trips for r in clusters) == located.count()
     forecast = models.zone_daily_demand_forecast(trips).collect()
-    assert forecast and all(r.forecast_pickups > 0 for r in forecast)
+    # every location of the year on each of the seven days, 0 where it had no pickups lately
+    in_2019 = located.where(F.year("pickup_time") == 2019).select("pickup_location_id").distinct().collect()
+    assert sorted((r.pickup_location_id, r.forecast_date.day) for r in forecast) == sorted(
+        (r[0], day) for r in in_2019 for day in range(1, 8))
+    assert all(r.forecast_pickups >= 0 for r in forecast)
     assert len({r.forecast_date for r in forecast}) == 7
+
+
+def test_components_follow_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("id AS src", "id + 1 AS dst").union(
+        spark.createDataFrame([(1000, 1001), (2000, 2000)], "src long, dst long"))
+    found = {r.node: r.component for r in connected_components(chain).collect()}
+    assert {found[i] for i in range(301)} == {0}
+    assert (found[1000], found[1001], found[2000]) == (1000, 1000, 2000)
+
+
+def test_pagerank_raises_when_it_has_not_converged(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 5.0), (3, 2, 1.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(edges, max_iter=2)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import rows as R
-from conftest import duck_for, duck_rows, spark_rows
+from comparing import duck_for, duck_rows, spark_rows
 from tripstats.plans import duckdb_sql, loads
 from tripstats.plans.ingest import dedup_selected, ingest_trips, load_service_table
 from tripstats.services import FHV, YELLOW
@@ -153,3 +153,25 @@ def test_reports_from_stored_tables_equal_reports_from_raw(spark, tiny_dir):
     hourly = analytics.hourly_pickups_by_service(stored_trips(warehouse))
     assert spark_rows(hourly) == spark_rows(analytics.hourly_pickups_by_service(
         tagged_trips(spark, tiny_dir)))
+
+
+def test_reloading_an_object_without_valid_rows_clears_its_old_rows(spark):
+    tables = loads.ObjectTripTables(spark, tempfile.mkdtemp(prefix="tripstats-clear-"))
+    good = R.yellow(spark, {"source_file": "yellow/2019/a.parquet"}, {"source_file": "yellow/2019/b.parquet"})
+    loads.load_objects(tables, good, YELLOW)
+    loads.load_objects(tables, R.yellow(spark, {"source_file": "yellow/2019/a.parquet", "fare_amount": -1.0}), YELLOW)
+    assert [r.source_file for r in tables.read("yellow").collect()] == ["yellow/2019/b.parquet"]
+
+
+def test_fill_shuffles_trip_rows_once(spark, tiny_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = ingest_trips(read_raw_trips(spark, tiny_dir, YELLOW), YELLOW)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_streamed_objects_equal_the_batch_ingest(spark, tiny_dir):
+    got = jobs.run_streaming_ingest_fhv(spark, tiny_dir)
+    assert spark_rows(got) == spark_rows(ingest_trips(read_raw_trips(spark, tiny_dir, FHV), FHV))

@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 # from 00:00:00 on its first day to 00:00:00 on its last day, both ends included,
 # so nearly all of a range's last day falls outside it.
 METERED_SEASON_RANGES = (
-    ("2019-01-01", "2019-02-28", "winter"),
-    ("2019-03-01", "2019-05-31", "spring"),
-    ("2019-06-01", "2019-08-31", "summer"),
-    ("2019-09-01", "2019-11-30", "autumn"),
-    ("2019-12-01", "2019-12-31", "winter"),
+    ("01-01", "02-28", "winter"),
+    ("03-01", "05-31", "spring"),
+    ("06-01", "08-31", "summer"),
+    ("09-01", "11-30", "autumn"),
+    ("12-01", "12-31", "winter"),
 )
 METERED_SEASON_DEFAULT = "0"
 
 # Season ranges of the for-hire feed, same rule; March to May is called 'Summer'.
 FHV_SEASON_RANGES = (
-    ("2019-01-01", "2019-02-28", "Winter"),
-    ("2019-03-01", "2019-05-31", "Summer"),
+    ("01-01", "02-28", "Winter"),
+    ("03-01", "05-31", "Summer"),
 )
 FHV_SEASON_DEFAULT = "Other"
 
@@ -81,16 +81,6 @@ def wall_clock_sql(text: str) -> str:
     return f"TIMESTAMP_NTZ'{stamp}'"
 
 
-def wall_clock(text: str) -> Column:
-    """A ``timestamp_ntz`` literal from text such as ``'2019-02-28'``."""
-    return F.expr(wall_clock_sql(text))
-
-
-def to_trip_timestamp(col: str) -> Column:
-    """Coerce a trip time column to a wall-clock timestamp."""
-    return F.expr(f"CAST({sql_ref(col)} AS TIMESTAMP_NTZ)")
-
-
 def in_range_sql(col: str, first: str, end: str) -> str:
     """``first <= col < end`` as SQL, bounds as wall-clock text."""
     ref = sql_ref(col)
@@ -103,12 +93,13 @@ def in_year(col: str, year: int) -> Column:
 
 
 def season_by_ranges_sql(
-    pickup: str, dropoff: str, ranges: Sequence[tuple[str, str, str]], default: str | None
+    pickup: str, dropoff: str, ranges: Sequence[tuple[str, str, str]], default: str | None,
+    year: int = 2019,
 ) -> str:
     p, d = sql_ref(pickup), sql_ref(dropoff)
     branches = []
     for first, last, label in ranges:
-        lo, hi = wall_clock_sql(first), wall_clock_sql(last)
+        lo, hi = wall_clock_sql(f"{year}-{first}"), wall_clock_sql(f"{year}-{last}")
         branches.append(f"WHEN {p} BETWEEN {lo} AND {hi} AND {d} BETWEEN {lo} AND {hi} "
                         f"THEN {sql_text(label)}")
     return f"CASE {' '.join(branches)} ELSE {sql_text(default)} END"
@@ -124,12 +115,12 @@ def season_by_ranges(
     return F.expr(season_by_ranges_sql(pickup, dropoff, ranges, default))
 
 
-def season_metered_sql(pickup: str, dropoff: str) -> str:
-    return season_by_ranges_sql(pickup, dropoff, METERED_SEASON_RANGES, METERED_SEASON_DEFAULT)
+def season_metered_sql(pickup: str, dropoff: str, year: int = 2019) -> str:
+    return season_by_ranges_sql(pickup, dropoff, METERED_SEASON_RANGES, METERED_SEASON_DEFAULT, year)
 
 
-def season_fhv_sql(pickup: str, dropoff: str) -> str:
-    return season_by_ranges_sql(pickup, dropoff, FHV_SEASON_RANGES, FHV_SEASON_DEFAULT)
+def season_fhv_sql(pickup: str, dropoff: str, year: int = 2019) -> str:
+    return season_by_ranges_sql(pickup, dropoff, FHV_SEASON_RANGES, FHV_SEASON_DEFAULT, year)
 
 
 def season_metered(pickup: str, dropoff: str) -> Column:
@@ -216,3 +207,8 @@ def weekday_name_sql(ts: str) -> str:
 def weekday_name(ts: str) -> Column:
     """Full English weekday name, 'Sunday' to 'Saturday'."""
     return F.expr(weekday_name_sql(ts))
+
+
+def stripped(col: str) -> Column:
+    """Text without any white space around it."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")

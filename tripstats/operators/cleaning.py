@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from tripstats.functions.labels import sql_ref
 
 SOURCE_FILE = "source_file"
+MAX_BROADCAST_GROUPS = 500_000
 
 
 def _float_columns(df: DataFrame) -> list[str]:
@@ -77,16 +78,20 @@ def fill_with_group_mode(
     value_col: str,
     group_col: str = SOURCE_FILE,
     source: DataFrame | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Fill null ``value_col`` with the most frequent value of the row's group.
 
-    Modes are taken over ``source`` (default: ``df`` itself). The per-group table
-    is one row per group. It is joined back on the group key; adaptive execution
-    broadcasts it when its measured size is small and otherwise keeps a shuffle
-    join whose skewed partitions (a group holding a large share of rows) are split.
+    Modes are taken over ``source`` (default: ``df`` itself). ``groups`` is a table that
+    is cheap to scan for the group keys (default: ``df``). If it has at most
+    :data:`MAX_BROADCAST_GROUPS` of them, the modes, one short row each, are broadcast and
+    the rows stay where they are; with more, both sides are shuffled by the key.
     """
     source = df if source is None else source
+    keys = (df if groups is None else groups).select(group_col).distinct()
     modes = mode_by_group(source, [group_col], value_col, alias="_group_mode")
+    if keys.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS:
+        modes = F.broadcast(modes)
     filled = df.join(modes, on=group_col, how="left")
     value_type = df.schema[value_col].dataType.simpleString()
     return filled.selectExpr(*[
@@ -102,11 +107,6 @@ def is_positive_sql(col: str) -> str:
     return f"coalesce({ref} > 0 AND NOT isnan({ref}), false)"
 
 
-def is_positive(col: str) -> Column:
-    """True only for a value above zero; null and NaN fail."""
-    return F.expr(is_positive_sql(col))
-
-
 def filter_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose every listed column is above zero (null and NaN fail)."""
     return df.where(" AND ".join(is_positive_sql(c) for c in cols))

@@ -595,7 +595,7 @@ def top_pickup_zone_per_service(trips: DataFrame, zones: DataFrame) -> DataFrame
 def fhv_base_monthly_activity(fhv_dedup: DataFrame, year: int = 2019) -> DataFrame:
     """For-hire trips per normalised dispatching base and pickup month of ``year``."""
     rows = fhv_dedup.where(in_year("pickup_datetime", year))
-    base = F.upper(F.trim(F.col("dispatching_base_num"))).alias("base")
+    base = F.upper(L.stripped("dispatching_base_num")).alias("base")
     return rows.groupBy(base, F.month("pickup_datetime").alias("month")).agg(
         _count().alias("n_trips"))
 
@@ -622,6 +622,6 @@ TOP_PICKUP_ZONE_PER_SERVICE_SQL = with_loaded_trips(
                FROM loaded_trips t JOIN zone_lookup z ON t.pickup_location_id = z.LocationID
                GROUP BY 1, 2)) WHERE pickup_count = best""")
 FHV_BASE_MONTHLY_ACTIVITY_SQL = with_loaded_trips(
-    f"""SELECT upper(trim(dispatching_base_num)) AS base,
+    f"""SELECT upper(regexp_replace(dispatching_base_num, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS base,
           CAST(month(pickup_time) AS INTEGER) AS month, count(*) AS n_trips
         FROM fhv_tripdata WHERE {_IN_2019} GROUP BY 1, 2""")

@@ -14,6 +14,7 @@ from tripstats.operators.graph import connected_components, pagerank
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import tagged_trips
 from tripstats.services import ALL_SERVICES
+from tripstats.session import stored_once
 
 
 def flow_edges(trips: DataFrame) -> DataFrame:
@@ -26,12 +27,12 @@ def flow_edges(trips: DataFrame) -> DataFrame:
 
 
 def zone_flow_pagerank(trips: DataFrame) -> DataFrame:
-    ranks = pagerank(flow_edges(trips))
+    ranks = pagerank(stored_once(flow_edges(trips), "flow-edges"))
     return ranks.select(F.col("node").alias("location_id"), "rank")
 
 
 def zone_flow_connected_components(trips: DataFrame) -> DataFrame:
-    comps = connected_components(flow_edges(trips))
+    comps = connected_components(stored_once(flow_edges(trips), "flow-edges"))
     return comps.select(F.col("node").alias("location_id"), F.col("component").alias("component_id"))
 
 

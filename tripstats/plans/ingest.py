@@ -26,7 +26,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tripstats.functions import labels as L
 from tripstats.operators.cleaning import (
@@ -57,14 +57,17 @@ _EXISTS = f"`{COPIES}` >= 1"
 def dedup_selected(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> DataFrame:
     """Steps 1-2: the year's files, NaN as null, repeats within a file removed.
 
-    The result keeps a ``_copies`` column: how many raw rows each row stands for.
+    Trip times delivered as text or with a zone become wall-clock times first. The result
+    keeps a ``_copies`` column: how many raw rows each row stands for.
     """
-    return dedup_counted(select_prefix(raw, spec.prefix(year)), COPIES)
+    times = {c: F.col(c).cast("timestamp_ntz") for c in (spec.pickup_col, spec.dropoff_col)
+             if raw.schema[c].dataType != TimestampNTZType()}
+    return dedup_counted(select_prefix(raw.withColumns(times), spec.prefix(year)), COPIES)
 
 
-def fill_rate_codes(dedup: DataFrame) -> DataFrame:
+def fill_rate_codes(dedup: DataFrame, raw: DataFrame) -> DataFrame:
     """Step 3: missing rate codes take the file's most common code."""
-    return fill_with_group_mode(dedup, RATE_CODE, SOURCE_FILE, source=dedup.where(_EXISTS))
+    return fill_with_group_mode(dedup, RATE_CODE, SOURCE_FILE, source=dedup.where(_EXISTS), groups=raw)
 
 
 def positive_distance_and_fare() -> str:
@@ -77,35 +80,36 @@ def cleaned_before_filter(raw: DataFrame, spec: ServiceSpec, year: int = 2019,
                           fill_codes: bool = True) -> DataFrame:
     """Raw-named rows after dedup and (metered) rate-code fill, before the filter."""
     dedup = dedup_selected(raw, spec, year)
-    return fill_rate_codes(dedup) if spec.metered and fill_codes else dedup
+    return fill_rate_codes(dedup, raw) if spec.metered and fill_codes else dedup
 
 
-def label_columns(spec: ServiceSpec) -> dict[str, str]:
+def label_columns(spec: ServiceSpec, year: int = 2019) -> dict[str, str]:
     """Label expressions (SQL) over the service's raw pickup and dropoff columns."""
     pickup, dropoff = spec.pickup_col, spec.dropoff_col
     if spec.metered:
         return {
-            "season": L.season_metered_sql(pickup, dropoff),
+            "season": L.season_metered_sql(pickup, dropoff, year),
             "pickup_period": L.period_metered_sql(pickup),
             "dropoff_period": L.period_metered_sql(dropoff),
             "day_of_week": L.weekday_name_sql(pickup),
         }
     return {
-        "season": L.season_fhv_sql(pickup, dropoff),
+        "season": L.season_fhv_sql(pickup, dropoff, year),
         "pickup_period": L.period_fhv_sql(pickup),
         "dropoff_period": L.period_fhv_sql(dropoff),
         "day_of_week": L.weekday_name_sql(pickup),
     }
 
 
-def to_typed_trips(clean: DataFrame, spec: ServiceSpec, keep: Sequence[str] = ()) -> DataFrame:
+def to_typed_trips(clean: DataFrame, spec: ServiceSpec, keep: Sequence[str] = (),
+                   year: int = 2019) -> DataFrame:
     """Step 5: rename, cast to the typed schema and add labels, in one projection.
 
     Columns of ``keep`` (for example ``source_file``) are carried after the typed
     columns.
     """
     raw_name = {target: raw for raw, target in spec.renames.items()}
-    labels = label_columns(spec)
+    labels = label_columns(spec, year)
     items = []
     for field in spec.target_schema.fields:
         if field.name in labels:
@@ -133,7 +137,7 @@ def ingest_trips(
     clean = cleaned_before_filter(raw, spec, year, fill_codes)
     if spec.metered:
         clean = clean.where(positive_distance_and_fare())
-    return to_typed_trips(clean, spec, keep=[SOURCE_FILE] if keep_source_file else [])
+    return to_typed_trips(clean, spec, keep=[SOURCE_FILE] if keep_source_file else [], year=year)
 
 
 def conform_raw(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
@@ -285,8 +289,3 @@ def run_combine_trip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_conform_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw green rows renamed, retyped and trimmed to the typed columns."""
     return conform_raw(read_raw_trips(spark, data_dir, GREEN), GREEN)
-
-
-def read_zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw zone lookup as stored (used by the zone load job)."""
-    return read_table(spark, data_dir, "zone_lookup")

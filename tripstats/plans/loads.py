@@ -29,7 +29,7 @@ from tripstats.plans.quality import source_objects
 from tripstats.schemas import ZONE_SCHEMA
 from tripstats.services import ALL_SERVICES, METERED_SERVICES, ServiceSpec
 from tripstats.session import fresh_folder
-from tripstats.sources.raw import read_bucket_objects, read_raw_trips, read_table
+from tripstats.sources.raw import read_bucket_objects, read_raw_trips, read_table, select_prefix
 from tripstats.sources.tables import TripWarehouse
 
 
@@ -80,6 +80,8 @@ def quarantine_invalid(raw: DataFrame, spec: ServiceSpec, year: int = 2019) -> D
 
 # Object-partitioned trip tables -------------------------------------------------
 
+MARKER = "_only_a_marker"
+
 
 class ObjectTripTables:
     """Per-service trip tables under one folder, partitioned by ``source_file``."""
@@ -91,25 +93,36 @@ class ObjectTripTables:
     def path(self, service: str) -> str:
         return f"{self.root}/{service}_tripdata"
 
-    def write_objects(self, rows: DataFrame, service: str) -> None:
-        """Replace the partitions of every object present in ``rows``; others stay."""
-        (rows.write.mode("overwrite")
+    def write_objects(self, rows: DataFrame, objects: DataFrame, service: str) -> None:
+        """Replace the rows of every one of ``objects`` (``source_file``); others stay.
+
+        A partition is only replaced if something is written to it, so each object gets
+        an empty marker row, which :meth:`read` leaves out. An object whose new rows are
+        all invalid thereby loses its old ones. Rows are gathered by object first, so an
+        object has a few files, however many tasks cleaned its rows.
+        """
+        marked = rows.withColumn(MARKER, F.lit(False)).unionByName(
+            objects.select(SOURCE_FILE).distinct().withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
+        (marked.hint("rebalance", SOURCE_FILE).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(SOURCE_FILE)
              .parquet(self.path(service)))
 
     def read(self, service: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(service))
+            return self.spark.read.parquet(self.path(service)).where(f"NOT {MARKER}").drop(MARKER)
         except AnalysisException as err:  # a table no run has written rows to yet
             if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
-    def rows_per_object(self, services: Sequence[str]) -> DataFrame:
+    def rows_per_object(self, services: Sequence[str], objects: DataFrame | None = None) -> DataFrame:
+        """Loaded rows of each object, or of those in ``objects`` (``source_file``) alone."""
         parts = []
         for service in services:
             table = self.read(service)
+            if table is not None and objects is not None:
+                table = table.join(objects, SOURCE_FILE, "left_semi")
             if table is not None:
                 parts.append(table.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("n_rows"))
                              .select(F.lit(service).alias("service"), SOURCE_FILE, "n_rows"))
@@ -125,7 +138,8 @@ def load_objects(tables: ObjectTripTables, raw: DataFrame, spec: ServiceSpec,
     Deduplication and rate-code fill work within a file, so loading any subset
     of whole files gives exactly those files' rows of a full ingest.
     """
-    tables.write_objects(ingest_trips(raw, spec, year, keep_source_file=True), spec.name)
+    tables.write_objects(ingest_trips(raw, spec, year, keep_source_file=True),
+                         select_prefix(raw, spec.prefix(year)), spec.name)
 
 
 def replace_by_source_object(spark: SparkSession, data_dir: str, root: str,
@@ -196,7 +210,8 @@ def incremental_ingest(
             F.col("object_name").alias(SOURCE_FILE))
         raw = read_raw_trips(spark, data_dir, spec).join(names, SOURCE_FILE, "left_semi")
         load_objects(tables, raw, spec)
-    counts = tables.rows_per_object([s.name for s in services]).select(
+    taken = pending.select(F.col("object_name").alias(SOURCE_FILE))
+    counts = tables.rows_per_object([s.name for s in services], taken).select(
         F.col(SOURCE_FILE).alias("object_name"), F.col("n_rows").alias("rows_loaded"))
     finished = pending.join(counts, "object_name", "left").select(
         "service", "object_name", F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_loaded"))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstats.functions.labels import in_year
+from tripstats.functions.labels import in_year, stripped
 from tripstats.operators.cleaning import SOURCE_FILE, dedup_counted, dedup_rows, nan_to_null
 from tripstats.operators.zones import join_zones, unmatched_locations
 from tripstats.plans.duckdb_sql import with_loaded_trips
@@ -193,8 +193,8 @@ def pickups_with_zone_names(yellow: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fhv_base_trip_counts(fhv_dedup: DataFrame) -> DataFrame:
-    base = F.upper(F.trim(F.col("dispatching_base_num")))
-    affiliated = F.upper(F.trim(F.col("Affiliated_base_number")))
+    base = F.upper(stripped("dispatching_base_num"))
+    affiliated = F.upper(stripped("Affiliated_base_number"))
     rows = fhv_dedup.select(base.alias("base"), affiliated.alias("_aff"), "SR_Flag")
     return rows.groupBy("base").agg(
         _count().alias("n_trips"),
@@ -410,7 +410,7 @@ _FHV_2019_DEDUP = _FHV_DEDUP_SQL + " WHERE starts_with(source_file, 'fhv/2019')"
 FHV_BASE_TRIP_COUNTS_SQL = f"""SELECT base, count(*) AS n_trips,
     count(*) FILTER (WHERE SR_Flag = 1) AS n_shared,
     count(*) FILTER (WHERE aff IS NOT NULL AND aff <> base) AS n_other_affiliation
-  FROM (SELECT upper(trim(dispatching_base_num)) AS base, upper(trim(Affiliated_base_number)) AS aff,
+  FROM (SELECT upper(regexp_replace(dispatching_base_num, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS base, upper(regexp_replace(Affiliated_base_number, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS aff,
           SR_Flag FROM ({_FHV_2019_DEDUP})) GROUP BY base"""
 SHARED_RIDE_SHARE_BY_MONTH_SQL = f"""SELECT CAST(month(pickup_datetime) AS INTEGER) AS month,
     count(*) AS n_trips, count(*) FILTER (WHERE SR_Flag = 1) AS n_shared,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffle
 # partitions, turns joins against small runtime results into broadcasts and
@@ -26,14 +26,12 @@ DEFAULT_CONF = {
 }
 
 
-# Additional settings for a large cluster reading tens of terabytes. The initial
-# shuffle width is generous and adaptive execution coalesces it to about the
-# advisory size, so the dedup shuffle never builds partitions that do not fit an
-# executor; skewed partitions of a join are split once they pass the thresholds.
+# Additional settings for a large cluster reading tens of terabytes. Skewed partitions
+# of a join are split once they pass the thresholds.
+PARTITION_BYTES = 256 * 1024 * 1024
 CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
@@ -48,10 +46,14 @@ def build_session(
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
     cluster: bool = False,
+    input_bytes: int | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    ``cluster=True`` adds :data:`CLUSTER_CONF` for large inputs.
+    ``cluster=True`` adds :data:`CLUSTER_CONF` for large inputs. Adaptive execution merges
+    the partitions of an aggregate but never splits them, so the shuffle must start wide
+    enough: ``input_bytes``, the size of the largest input, sets one partition for each
+    256 MB unless ``shuffle_partitions`` is given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -59,6 +61,8 @@ def build_session(
     conf = dict(DEFAULT_CONF)
     if cluster:
         conf.update(CLUSTER_CONF)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = max(200, -(-input_bytes // PARTITION_BYTES))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
@@ -93,3 +97,11 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/tripstats/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that jobs which use it
+    several times compute it once."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

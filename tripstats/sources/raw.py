@@ -8,8 +8,12 @@ into the Parquet scan.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tripstats.services import ServiceSpec
 
@@ -45,11 +49,33 @@ def select_prefix(raw: DataFrame, prefix: str, col: str = SOURCE_FILE) -> DataFr
     return raw.where(name_has_prefix(F.col(col), prefix))
 
 
-def read_ingest_input(
-    spark: SparkSession, data_dir: str, spec: ServiceSpec, year: int = 2019
-) -> DataFrame:
-    """Raw rows of the files one year's ingest reads for a service."""
-    return select_prefix(read_raw_trips(spark, data_dir, spec), spec.prefix(year))
+def read_trip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Raw rows of the Parquet files under ``root`` whose path there starts with ``prefix``.
+
+    ``source_file`` is the path below ``root``. Files may disagree on a column's type, as
+    a column with missing values is written as double and one without as integer: files of
+    one schema are scanned together, and a numeric column that differs becomes double, any
+    other text. Only each file's footer is read to tell. Missing columns are null.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .option("pathGlobFilter", "*.parquet").load(root).select("path").collect())
+    base = re.sub(r"^[a-z0-9]+:/*", "/", root.rstrip("/")) + "/"
+    alike: dict[str, list[str]] = {}
+    for (path,) in listed:
+        if path.partition(base)[2].startswith(prefix):
+            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    if not alike:
+        raise FileNotFoundError(f"no trip files start with {prefix} under {root}")
+    name = F.substring_index(F.col("_metadata.file_path"), base, -1)
+    parts = [spark.read.parquet(*sorted(paths)).select("*", name.alias(SOURCE_FILE)) for paths in alike.values()]
+    kinds: dict[str, set] = {}
+    for part in parts:
+        for field in part.schema:
+            kinds.setdefault(field.name, set()).add(field.dataType)
+    common = {c: "double" if all(isinstance(t, NumericType) for t in types) else "string"
+              for c, types in kinds.items() if len(types) > 1}
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        part.withColumns({c: F.col(c).cast(t) for c, t in common.items() if c in part.columns}) for part in parts])
 
 
 def read_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,17 @@ Started again with the same checkpoint, they pick up only newly arrived files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstats.functions.labels import in_year
 from tripstats.operators.cleaning import is_positive_sql
 from tripstats.plans.ingest import ingest_trips
-from tripstats.services import YELLOW, ServiceSpec
-from tripstats.session import fresh_folder
-from tripstats.sources.raw import read_table
+from tripstats.schemas import FHV_TRIP_SCHEMA
+from tripstats.services import FHV, YELLOW, ServiceSpec
+from tripstats.session import fresh_folder, stored_once
+from tripstats.sources.raw import SOURCE_FILE, read_bucket_objects, read_raw_trips, read_table, select_prefix
 
 BATCH_COL = "batch_id"
 _EPOCH = "1970-01-01 00:00:00"
@@ -192,6 +193,39 @@ def run_streaming_watermarked_window_counts(spark: SparkSession, data_dir: str)
     return read_batches(spark, f"{root}/result", schema)
 
 
+def ingest_announced(spark: SparkSession, names: str, raw: DataFrame, spec: ServiceSpec,
+                     table_path: str, checkpoint: str, objects_per_batch: int = 1) -> None:
+    """Ingest the objects whose names arrive as text files under ``names``.
+
+    Each micro-batch selects the raw rows of its objects, ingests and appends them. The
+    checkpoint remembers which names are done, so a stopped run resumes behind them.
+    """
+    arriving = (spark.readStream.schema(f"{SOURCE_FILE} string")
+                .option("maxFilesPerTrigger", objects_per_batch).text(names))
+    run_append(arriving, table_path, checkpoint, transform=lambda batch: ingest_trips(
+        raw.join(batch.distinct(), SOURCE_FILE, "left_semi"), spec))
+
+
+def run_streaming_ingest_fhv(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """Ingest the for-hire trip files as they arrive, in ``waves`` runs of one stream.
+
+    Objects are announced in the order of their last update, unlisted ones last; every run
+    resumes from the checkpoint of the one before.
+    """
+    root = fresh_folder(spark, "fhv_stream")
+    raw = read_raw_trips(spark, data_dir, FHV)
+    listed = read_bucket_objects(spark, data_dir).select(F.col("object_name").alias(SOURCE_FILE), "updated_at")
+    arrivals = (select_prefix(raw, FHV.prefix(2019)).select(SOURCE_FILE).distinct()
+                .join(listed, SOURCE_FILE, "left")
+                .withColumn("wave", F.ntile(waves).over(Window.orderBy(F.col("updated_at").asc_nulls_last(), SOURCE_FILE))))
+    arrivals = stored_once(arrivals, "fhv_arrivals")  # one short row for each file
+    for wave in range(1, waves + 1):
+        (arrivals.where(F.col("wave") == wave).repartitionByRange(4, "updated_at", SOURCE_FILE)
+         .select(SOURCE_FILE).write.mode("append").text(f"{root}/names"))
+        ingest_announced(spark, f"{root}/names", raw, FHV, f"{root}/fhv_tripdata", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/fhv_tripdata", FHV_TRIP_SCHEMA)
+
+
 # The same results in plain SQL over the raw tables (DuckDB test oracles) ---------
 
 STREAMING_PICKUPS_PER_15MIN_WINDOW_SQL = """SELECT time_bucket(INTERVAL 15 MINUTE, tpep_pickup_datetime)
