@@ -96,6 +96,8 @@ class ByteNetwork:
         into = back @ self.hidden.T
         text = np.repeat(np.arange(len(sizes)), sizes)
         is_most = best == most[text]
+        # overlapping chunks may share the strongest window, and then share its slope
+        is_most = is_most / np.add.reduceat(is_most, np.cumsum(sizes) - sizes, axis=0, dtype="f4")[text]
         slope = (into[text, :FILTERS] / sizes[text, None] + into[text, FILTERS:-1] * is_most) * (best > 0)
         # only the strongest windows take part
         first = where * STRIDE
