@@ -8,12 +8,12 @@ Words outside it are merged exactly by the tokenizers library.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def _codec(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
         merged = iter(merge_words(tokenizer, rest))
         ids = [next(merged) if place < 0 else lexicon.ids[lexicon.offsets[place]:lexicon.offsets[place + 1]].tolist()
                for place in places]
-        return [(np.array(x, "<u4").tobytes(), " ".join([names[i] for i in x])) for x in ids]
+        return [(array("I", x).tobytes(), " ".join([names[i] for i in x])) for x in ids]
 
     def combine(values: list[tuple[bytes, str]]) -> tuple[bytes, str]:
         # this tokenizer has no decoder of its own: tokens are joined by single spaces

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -33,10 +34,10 @@ NULL_ID = np.iinfo("int64").min
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> tuple[ChunkEncoder, str]:
     tokenizer = load_tokenizer(tokenizer_path)
-    dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    dtype, code = ("<u2", "H") if tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array(ids, dtype).tobytes() for ids in merge_words(tokenizer, words)]
+        return [array(code, ids).tobytes() for ids in merge_words(tokenizer, words)]
 
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     return ChunkEncoder(special, encode_words, b"".join), dtype
@@ -62,9 +63,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             for batch in batches:
                 doc_ids.extend(NULL_ID if pd.isna(x) else int(x) for x in batch["doc_id"])
                 for values in encoder.encode(batch["text"].tolist()):
-                    array = np.frombuffer(b"".join(values) + end, dtype)
-                    lengths.append(len(array))
-                    yield array
+                    ids = np.frombuffer(b"".join(values) + end, dtype)
+                    lengths.append(len(ids))
+                    yield ids
 
         total = write_arrays(f"{part}.tokens", encoded())
         if doc_ids:
