@@ -10,7 +10,7 @@ import os
 import pytest
 
 from comparing import assert_same_rows, data_root, duck_for
-from tripstats.plans import analytics, duckdb_sql, flows, ingest, loads, quality, reports, steps
+from tripstats.plans import analytics, day_summary, duckdb_sql, flows, ingest, loads, quality, reports, steps
 from tripstats.services import FHV, GREEN, YELLOW
 from tripstats.streaming import jobs as streaming
 
@@ -52,6 +52,7 @@ CASES = {
                              analytics.TOP_PICKUP_ZONE_PER_SERVICE_SQL),
     "fhv_base_months": (analytics.run_fhv_base_monthly_activity,
                         analytics.FHV_BASE_MONTHLY_ACTIVITY_SQL),
+    "zone_days": (day_summary.run_refresh_zone_day_summary, day_summary.ZONE_DAY_SUMMARY_SQL),
     "stream_windows": (streaming.run_streaming_pickups_per_15min_window,
                        streaming.STREAMING_PICKUPS_PER_15MIN_WINDOW_SQL),
 }
