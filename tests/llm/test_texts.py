@@ -96,6 +96,19 @@ def test_copies_share_a_class_and_others_do_not(texts):
     assert near_duplicates.duplicate_classes(texts.limit(0)).count() == 0
 
 
+def test_copies_unlike_each_other_join_through_an_original_of_high_id(spark):
+    original, rows = prose(1, 400).split(), []
+    for i in range(600):
+        words = original.copy()
+        for at in random.Random(i).sample(range(0, 400, 5), 7):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*rows, (9000, " ".join(original)), (9001, prose(2, 400))], "doc_id long, text string")
+    classes = [r.class_id for r in near_duplicates.duplicate_classes(docs).orderBy("doc_id").collect()]
+    assert classes[-1] == 9001 and classes[-2] == 0
+    assert sum(c != 0 for c in classes[:-2]) <= 6  # one in a hundred may share no band with it
+
+
 def test_mix_reaches_the_weights(spark):
     docs = spark.createDataFrame([(i, "word " * 10, "en", "big" if i % 10 else None, "own") for i in range(6000)], SCHEMA)
     mixed = source_mixing.mix_sources(docs, {"big": 1, None: 1})

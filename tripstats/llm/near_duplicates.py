@@ -7,10 +7,13 @@ similarity. Draws are grouped into bands; texts that share a band are compared i
 
 1. Exact copies are folded into the one of smallest id.
 2. Rarity comes from counts of hashed shingles over all texts.
-3. In each band every text is compared with the smallest id it shares the band with, not
-   with all others. Texts that turn out unlike it are compared with their neighbours in
-   the order of the next band, so one odd text in front does not hide the links behind it.
-4. Links join texts into classes, named after their smallest id.
+3. In each band every text is compared with the smallest id it shares the band with.
+4. Where some texts are unlike that one, all that share the band are compared with each
+   other, except pairs that it already joins. Crowded bands are first split by the texts'
+   further draws into small blocks. An original stands out there, as it is like most of
+   its copies while they may be unlike each other; so all texts of a crowded band are then
+   compared with those that have the most links.
+5. Links join texts into classes, named after their smallest id.
 """
 
 from __future__ import annotations
@@ -24,13 +27,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripstats.operators.graph import connected_components
-from tripstats.session import fresh_folder
+from tripstats.session import fresh_folder, stored_once
 
 SHINGLE = 5
 BUCKETS = 1 << 16       # of hashed shingle counts
 VARIATES = 1 << 10      # rows of random numbers; a shingle has one row of each kind
 BANDS, ROWS = 12, 4     # at a similarity of 0.8 a pair shares a band in 998 of 1000 cases
 AT_ONCE = 4096
+BLOCK = 16              # up to so many texts are all compared with each other
+CENTRES = 4             # texts of a crowded band that all others are compared with
 # Up to this many ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -153,6 +158,47 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray, thresh
             .where(similarity("own", "others") >= threshold).select("id", "other"))
 
 
+def met(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Pairs (``id``, ``other``, the larger id first) of rows that share ``on``, without
+    those that are both ``linked`` to the same third text."""
+    right = right.select(on, F.col("id").alias("other"), F.col("linked").alias("too"))
+    return (left.select(on, "id", "linked").join(right, on).where("id != other AND NOT (linked AND too)")
+            .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct())
+
+
+def block_pairs(unsettled: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs to compare within bands, crowded ones being split by further bands.
+
+    ``unsettled`` has ``key``, ``id``, ``linked`` and ``n``, the texts of the key;
+    ``signed`` has each text's ``keys``. A text goes to the first split that leaves it among
+    at most ``BLOCK``. Texts alike in all draws are compared with the smallest id of them.
+    """
+    blocks = unsettled.where(F.col("n") <= BLOCK).select(F.col("key").alias("block"), "id", "linked")
+    crowded = unsettled.where(F.col("n") > BLOCK).join(signed, "id").withColumn("at", F.array_position("keys", F.col("key")).cast("int"))
+    turned = F.expr(f"concat(slice(keys, at, {BANDS}), slice(keys, 1, at - 1))")
+    left = stored_once(crowded.select("id", "linked", turned.alias("turned")), "near-duplicate-splits")
+    for n in range(2, BANDS + 1):
+        if left.isEmpty():
+            break
+        split = left.withColumn("block", F.xxhash64(F.slice("turned", 1, n)))
+        full = split.groupBy("block").count().where(F.col("count") > BLOCK).select("block", F.lit(True).alias("full"))
+        split = stored_once(split.join(full, "block", "left"), "near-duplicate-splits")
+        blocks = blocks.union(split.where("full IS NULL").select("block", "id", "linked"))
+        left = split.where("full").select("id", "linked", "turned")
+    same = crowded.select("id", F.xxhash64("keys").alias("draws")).distinct()
+    first = same.groupBy("draws").agg(F.min("id").alias("other"))
+    return met(blocks, blocks, "block").union(same.join(first, "draws").where("id != other").select("id", "other")).distinct()
+
+
+def centre_pairs(unsettled: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of the texts of crowded bands with those of the same band that have most links."""
+    crowded = unsettled.where(F.col("n") > BLOCK)
+    degrees = links.select("id").union(links.select("other")).groupBy("id").agg(F.count("*").alias("degree"))
+    order = Window.partitionBy("key").orderBy(F.desc("degree"), "id")
+    centres = crowded.join(degrees, "id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRES)
+    return met(crowded, centres, "key")
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row for every row of ``docs``: ``doc_id``, ``class_id`` and ``first_of_class``.
 
@@ -181,22 +227,22 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def keys(text: pd.Series) -> pd.Series:
         return text.map(lambda t: band_keys(t, rarity, variates.value))
 
-    signed = texts.select("id", keys("text").alias("keys")).where("keys IS NOT NULL")
-    following = F.element_at("keys", F.pmod(F.col("band") + 1, F.lit(BANDS)) + 1)
-    bands = stored(signed.select("id", "keys", F.posexplode("keys").alias("band", "key"))
-                   .select("key", "id", following.alias("next")), "bands")
-
+    signed = stored(texts.select("id", keys("text").alias("keys")).where("keys IS NOT NULL"), "signed")
+    bands = signed.select("id", F.explode("keys").alias("key"))
     shared = bands.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
     members = stored(bands.join(shared.select("key", "other"), "key").where("id != other"), "members")
     alike = stored(similar_pairs(texts, members.select("id", "other").distinct(), rarity, threshold), "alike")
 
-    rest = members.join(alike, ["id", "other"], "left_anti")
-    order = Window.partitionBy("key").orderBy("next", "id")
-    neighbours = stored(rest.select("id", F.lag("id").over(order).alias("other")).where("other IS NOT NULL AND id != other")
-                        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct(), "neighbours")
-    more = similar_pairs(texts, neighbours, rarity, threshold)
+    linked = members.join(alike.withColumn("linked", F.lit(True)), ["id", "other"], "left").select(
+        "key", "id", F.coalesce("linked", F.lit(False)).alias("linked"))
+    unsettled = linked.groupBy("key").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 AND NOT all")
+    unsettled = stored(linked.join(unsettled.select("key", "n"), "key"), "unsettled")
+    near = stored(block_pairs(unsettled, signed), "blocks")
+    more = stored(similar_pairs(texts, near, rarity, threshold), "more")
+    central = stored(centre_pairs(unsettled, alike.union(more)).join(near, ["id", "other"], "left_anti"), "centres")
+    last = similar_pairs(texts, central, rarity, threshold)
 
-    links = alike.union(more).union(copies.where("id != first")).toDF("src", "dst")
+    links = alike.union(more).union(last).union(copies.where("id != first")).toDF("src", "dst")
     classes = connected_components(links).select(F.col("node").alias("_node"), "component")
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("_node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
