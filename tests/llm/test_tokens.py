@@ -15,7 +15,7 @@ from tripstats.llm.queries import tokenizer_path
 from tripstats.llm.word_encoding import load_tokenizer
 
 TEXTS = [None, "", "  ", "The quick brown fox; it's 12 o'clock!", "naïve CAFÉ ñandú ß İstanbul ΣΑΣ 日本語", "a\x1cb\u0085c",
-         "see <|endoftext|> here", "x" * 5000, "''s 's'LL'x ½²", "The quick brown fox; it's 12 o'clock!"]
+         "see <|endoftext|> here", "x" * 5000, "''s 's'LL'x ½²", "\x00 a\x00b \x1b[31mred\x1b[0m \x08\x7f x\x7f", "The quick brown fox; it's 12 o'clock!"]
 SCHEMA = "doc_id long, text string, n_tokens string"  # an extra column with a clashing name
 
 

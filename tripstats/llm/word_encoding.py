@@ -68,9 +68,10 @@ def merge_words(tokenizer, words: Sequence[str]) -> list[list[int]]:
     """Token ids of each word of :func:`split_words`.
 
     Plain words go straight to the library's merges, the others through its whole chain.
+    Printable ASCII letters are their own byte-level names; control characters are not.
     """
     merge = tokenizer.model.tokenize
-    return [[t.id for t in merge(w if w.isascii() else w.translate(LETTER_NAMES))]
+    return [[t.id for t in merge(w if w.isascii() and w.isprintable() else w.translate(LETTER_NAMES))]
             if is_plain(w) else tokenizer.encode(w, add_special_tokens=False).ids for w in words]
 
 
