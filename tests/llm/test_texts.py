@@ -87,6 +87,25 @@ def test_notices_and_phrases_are_placed(spark):
     assert sorted((r.labels, r.score) for r in license_scan.scan_licenses(docs).collect() if r.doc_id == 1) == [("", 0.0), ("apache,apache-2.0", 1.0)]
 
 
+def test_usual_notices_get_their_own_label(spark):
+    notices = {
+        "gpl,gpl-3.0": "Licensed under the GNU General Public License v3.0",
+        "gpl,gpl-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                       "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                       "option) any later version.",
+        "lgpl-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                    "General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was "
+                   "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies.",
+        "gpl": "Licensed under the GNU General Public License.",
+        "": "The library is free and the public may use it under the terms of the city.",
+    }
+    docs = spark.createDataFrame([(i, f"File one.\n{t}\nMore text") for i, t in enumerate(notices.values())], "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()] == list(notices)
+
+
 def test_copies_share_a_class_and_others_do_not(texts):
     rows = near_duplicates.duplicate_classes(texts).collect()
     assert len(rows) == texts.count()

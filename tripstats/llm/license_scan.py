@@ -19,19 +19,75 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Usual notices of common licences, by label.
-TEMPLATES = (
-    ("mit-notice", "Released under the MIT License."),
+# Names that short notices give to a licence, by label.
+NAMES = {
+    "apache-1.1": ("Apache License, Version 1.1", "Apache License 1.1", "Apache-1.1"),
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "mit-notice": ("MIT License", "MIT"),
+    "isc": ("ISC License", "ISC"),
+    "bsd-notice": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause"),
+    "mpl-1.1": ("Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL-1.1", "MPL 1.1"),
+    "mpl-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL-2.0", "MPL 2.0"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL"),
+    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL"),
+    **{f"{short.lower()}-{v}": tuple(f"{name}{sep}{n}" for name in (f"GNU {long}", f"GNU {short}", short)
+                                     for sep in (", version ", " v", " ") for n in {v, v.removesuffix(".0")})
+       for short, long, versions in (("GPL", "General Public License", ("2.0", "3.0")),
+                                     ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+                                     ("AGPL", "Affero General Public License", ("3.0",))) for v in versions},
+    **{f"cc-{kind.lower()}-{v}": (f"CC {kind} {v}", f"Creative Commons {name} {v}", f"a Creative Commons {name} {v}")
+       for kind, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+       for v in ("2.0", "2.5", "3.0", "4.0")},
+}
+# None shares three in five of its word triples with plain prose.
+LEAD_INS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "terms of the {}",
+            "SPDX-License-Identifier: {}")
+GNU_HEADER = ("{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by "
+              "the Free Software Foundation, either version {2} of the License, or (at your option) any later version")
+GNU_ONLY = ("{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} version {2} "
+            "as published by the Free Software Foundation")
+GNU_TITLE = ("GNU {1} Version {2}, {3} Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy and "
+             "distribute verbatim copies of this license document, but changing it is not allowed")
+GNU = (("gpl-2.0", "This program", "General Public License", "2", "June 1991"),
+       ("gpl-3.0", "This program", "General Public License", "3", "29 June 2007"),
+       ("lgpl-2.1", "This library", "Lesser General Public License", "2.1", "February 1999"),
+       ("lgpl-3.0", "This library", "Lesser General Public License", "3", "29 June 2007"),
+       ("agpl-3.0", "This program", "Affero General Public License", "3", "19 November 2007"))
+# Headers and full texts, cut into passages that are found one by one.
+PASSAGES = (
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                    "associated documentation files, to deal in the software without restriction"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0."),
+    ("mit-notice", "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+                   "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
+    ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+                   "portions of the Software"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at"),
+    ("mpl-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity that "
+                "creates, contributes to the creation of, or owns Covered Software"),
     ("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                    "provided that the following conditions are met"),
+    ("bsd-notice", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                   "following disclaimer"),
+    ("bsd-notice", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                   "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+)
+TEMPLATES = (
+    *((label, lead_in.format(name)) for label, names in NAMES.items() for name in names for lead_in in LEAD_INS),
+    *((label, form.format(*rest)) for label, *rest in GNU for form in (GNU_HEADER, GNU_ONLY, GNU_TITLE)),
+    *PASSAGES,
 )
+REACH = 200  # no span is as long in words
 NOT_A_WORD = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -69,7 +125,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
 
 
 def template_positions(spark: SparkSession, k: int) -> DataFrame:
-    """Hash and place of every k-gram of every template; a few hundred rows."""
+    """Hash and place of every k-gram of every template; a few thousand rows."""
     templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, label string, text string")
     grams = with_words(templates).withColumn("_grams", F.expr(gram_hashes(k)))
     return grams.select("template", "label", F.size("_grams").alias("grams"), F.posexplode("_grams").alias("at", "hash"))
@@ -80,7 +136,7 @@ def template_spans(docs: DataFrame, k: int = 3, shift: int = 2, min_covered: flo
 
     ``docs`` has the columns ``keys`` names and ``_words``. Diagonals up to ``shift`` words
     apart are one span; a span counts if it holds ``min_covered`` of the template's k-grams
-    and no other template covers more from the same word on.
+    and none that it overlaps has more of them or, with as many, covers more.
     Returns the keys, ``label``, ``first_word``, ``last_word`` and ``covered``.
     """
     keys = [c for c in docs.columns if not c.startswith("_")]
@@ -95,10 +151,13 @@ def template_spans(docs: DataFrame, k: int = 3, shift: int = 2, min_covered: flo
               .groupBy(*keys, "template", "label", "grams", "_span")
               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("_votes"),
                    F.min("first_word").alias("first_word"), (F.max("last_word") + k - 1).alias("last_word")))
-    from_there = Window.partitionBy(*keys, "first_word")
-    return (merged.withColumn("covered", F.col("_votes") / F.col("grams"))
-            .withColumn("_most", F.max("covered").over(from_there))
-            .where((F.col("covered") >= min_covered) & (F.col("covered") == F.col("_most")))
+    spans = merged.withColumn("covered", F.col("_votes") / F.col("grams")).where(F.col("covered") >= min_covered)
+    rank = F.struct("_votes", "covered")
+    own = F.struct("first_word", "last_word", rank.alias("rank"))
+    around = Window.partitionBy(*keys).orderBy("first_word").rangeBetween(-REACH, REACH)
+    return (spans.withColumn("_all", F.collect_set(own).over(around))
+            .where(~F.exists("_all", lambda x: (x.first_word <= F.col("last_word")) & (x.last_word >= F.col("first_word"))
+                             & (x["rank"] > rank)))
             .select(*keys, "label", "first_word", "last_word", "covered"))
 
 
