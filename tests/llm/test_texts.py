@@ -40,6 +40,17 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert none.score("grumbok") < 0.3
 
 
+def test_words_are_found_between_marks_and_in_long_or_letterless_chunks(spark):
+    # the insults are made up for the test
+    docs = spark.createDataFrame([(i, prose(i) + " grumbok sobolos") for i in range(40)], "doc_id long, text string")
+    model = toxicity.CharacterModel.fit(docs)
+    for chunk in ("ta,grumbok", "«grumbok»", "¡grumbok!", "“grumbok”", "ta…grumbok", "gru" + "m" * 90 + "bok",
+                  ".".join(["ta", "rimo"] * 20 + ["grumbok"]), "ta,grumb0k"):
+        assert "grumbok" in toxicity.restored_words(chunk, model), chunk
+    assert "sobolos" in toxicity.restored_words("5080105", model)
+    assert toxicity.restored_words("2,222", model) == ["2", "2,222", "222"]
+
+
 def test_network_tells_symbols_from_prose(spark):
     good, bad = [prose(i) for i in range(60)], [prose(i).replace(" ", "### ") for i in range(60)]
     network = byte_network.train(good[:40] + bad[:40], [1] * 40 + [0] * 40, steps=150)

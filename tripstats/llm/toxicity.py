@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,11 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou", "#": "h",
 }
-EDGES = ".,;:!?\"'()[]{}<>|*#$%&+-_=~/\\"
+# Punctuation and symbols of all scripts; inside a disguised word only those that stand for no letter part words.
+EDGES = regex.compile(r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$")
+ENDS = regex.compile(r"[\p{P}\p{S}]+$")
+BREAKS = regex.compile(r"[\p{P}\p{S}]+")
+PLAIN_BREAKS = regex.compile(r"[[\p{P}\p{S}]--[" + "".join("\\" + c for c in LOOKALIKES if not c.isalnum()) + r"]]+", regex.V1)
 # Letters of the language model; any other character shares the last number.
 ALPHABET = " abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿßœ"
 SIZE = len(ALPHABET) + 1
@@ -126,20 +131,28 @@ def word_lattice(word: str, spaced: bool = False) -> list[list[tuple[str, float]
     return lattice
 
 
+def restore_pieces(lattice: list[list[tuple[str, float]]], model: CharacterModel) -> list[str]:
+    """The words of a lattice; a long one is read in overlapping pieces."""
+    half = LONGEST_WORD // 2
+    return [word for start in range(0, max(len(lattice) - half, 1), half)
+            for word in model.restore(lattice[start:start + LONGEST_WORD]).split()]
+
+
 def restored_words(chunk: str, model: CharacterModel) -> list[str]:
-    """A chunk's word as written and, if it looks disguised, as restored."""
+    """A chunk's words as written and, if it looks disguised, as restored."""
     raw = chunk.lower()
-    word = raw.strip(EDGES)
+    word = EDGES.sub("", raw)
     if word.isalpha() and raw[0] == word[0] and len(set(word)) > len(word) - 2:
         return [word]  # nothing stands for a letter and none stands three times
-    if len(raw) > LONGEST_WORD or not any(map(str.isalpha, raw)):
-        return [word]
-    joined = re.sub(r"[.\-_*]", "", word) if SET_APART.fullmatch(word) else word
-    if joined == word and not DISGUISED.search(word) and raw[:1] not in LOOKALIKES:
-        return [word]
-    # an edge may be part of the disguise: $cum
-    found = {model.restore(word_lattice(x)) for x in {joined, raw.rstrip(EDGES)} if x}
-    return [word, *found]
+    found = {word, *BREAKS.split(word)}
+    only_lookalikes = all(c in LOOKALIKES for c in raw)
+    if only_lookalikes or any(map(str.isalpha, raw)):
+        joined = re.sub(r"[.\-_*]", "", word) if SET_APART.fullmatch(word) else word
+        if only_lookalikes or joined != word or DISGUISED.search(word) or raw[:1] in LOOKALIKES:
+            # an edge may be part of the disguise: $cum
+            readings = {joined, ENDS.sub("", raw), *PLAIN_BREAKS.split(raw)} | ({raw} if only_lookalikes else set())
+            found.update(w for x in readings if x for w in restore_pieces(word_lattice(x), model))
+    return sorted(found - {""})
 
 
 def spaced_words(text: str, model: CharacterModel) -> list[str]:
