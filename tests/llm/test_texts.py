@@ -161,3 +161,9 @@ def test_search_equals_brute_force(spark):
         best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert got == sorted(want)
+
+
+def test_rows_of_the_query_take_no_places():
+    vectors, ids = np.array([[9.0]] * 10 + [[float(i)] for i in range(8)]), np.array([50] * 10 + [*range(8)])
+    found = vector_search.BallTree.build(vectors, ids).search(np.array([[1.0]]), np.array([50]), np.array([-np.inf]), 2)
+    assert sorted(found) == [(50, 6, 6), (50, 7, 7)]

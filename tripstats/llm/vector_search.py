@@ -78,13 +78,11 @@ class BallTree:
                     continue
                 start, end = self.spans[ball]
                 scores = self.vectors[start:end] @ q
-                near = np.flatnonzero(scores >= floor)
+                near = np.flatnonzero((scores >= floor) & (self.ids[start:end] != query_id))
                 if len(near) > 4 * k:
-                    near = near[np.lexsort((self.ids[start:end][near], -scores[near]))][:k + 1]
+                    near = near[np.lexsort((self.ids[start:end][near], -scores[near]))][:k]
                 for i in near:
-                    vec_id = int(self.ids[start + i])
-                    if vec_id != query_id:
-                        (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (float(scores[i]), -vec_id))
+                    (heapq.heappushpop if len(best) == k else heapq.heappush)(best, (float(scores[i]), -int(self.ids[start + i])))
                 if len(best) == k:
                     floor = max(floor, best[0][0])
             for score, vec_id in best:
