@@ -15,24 +15,24 @@ from pyspark.sql import functions as F
 from tripstats.llm import (
     bpe_codec,
     byte_network,
+    centroid_clustering,
     license_scan,
     near_duplicates,
     quality_rules,
+    repeated_passages,
     source_mixing,
     token_counts,
     token_files,
     toxicity,
     vector_search,
 )
+from tripstats.llm.batches import keep_batches_small
 from tripstats.session import fresh_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table; from then on Python workers get rows by the thousand.
-
-    Texts may be long, and Spark's usual ten thousand of them at once would fill a worker.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    """Read a table; from then on Python workers get few rows at once."""
+    keep_batches_small(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -105,3 +105,14 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def run_centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with sums of distances and its centroid's digest."""
+    assigned, centroids = centroid_clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return centroid_clustering.describe_clusters(assigned, centroids)
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return repeated_passages.summarize_removed(repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents")))
