@@ -8,8 +8,8 @@ then stand next to each other. No machine could hold all suffixes, and most need
 2. In every string of the given length, one short gram of bytes is its anchor: the one of
    smallest hash. Equal strings have equal anchors. Neighbouring strings mostly share theirs
    and form a piece of text.
-3. Each block sends the hashes of its anchors to where all equal ones meet, and gets one bit
-   back for each: does another document have that anchor? Only pieces that pass go on.
+3. Each block sends the hashes of its anchors to where all equal ones meet, and gets those
+   back that several documents have. Only their pieces go on.
 4. Pieces are dealt out by their anchor. Each block sends equal pieces once, for the smallest
    id that has them, so a passage in a third of all documents isn't sent from each of them.
    Anchors that very many blocks have are replaced by rarer grams of the same string.
@@ -33,10 +33,10 @@ from tripstats.llm.suffix_order import PERIOD, SuffixOrder
 from tripstats.session import stored_once
 
 GRAM = 20                   # bytes of an anchor
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 BUCKET_BYTES = 1 << 23      # aimed at for what meets in one task
-AT_ONCE = 1 << 16           # strings looked at together; their numbers fit the low bits of a hash
-PLACE = np.uint64(AT_ONCE * 2 - 1)
+AT_ONCE = 1 << 14           # strings looked at together
+PLACE = np.uint64((1 << 17) - 1)     # low bits of a ranked hash, for the gram's place
 NO_ID = (1 << 63) - 1
 
 _random = np.random.default_rng(7)
@@ -63,6 +63,16 @@ def _least(values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def among(hashes: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Where the hashes are that stand in the sorted array ``some``."""
+    if not len(some):
+        return np.empty(0, "i8")
+    likely = np.zeros(1 << 16, bool)
+    likely[some >> np.uint64(40) & np.uint64(0xFFFF)] = True
+    at = np.flatnonzero(likely[hashes >> np.uint64(40) & np.uint64(0xFFFF)])
+    return at[some[np.minimum(np.searchsorted(some, hashes[at]), len(some) - 1)] == hashes[at]]
+
+
 def pieces(text: np.ndarray, wanted: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of wanted strings that share an anchor: first string, count, anchor's place and hash.
 
@@ -77,7 +87,7 @@ def pieces(text: np.ndarray, wanted: np.ndarray, length: int, common: np.ndarray
         hashes = gram_hashes(text[start:start + len(use) + length - 1])
         ranked = (hashes >> np.uint64(18) << np.uint64(17)) | np.arange(len(hashes), dtype="u8")
         if len(common):
-            ranked[np.isin(hashes, common)] |= np.uint64(1 << 63)
+            ranked[among(hashes, common)] |= np.uint64(1 << 63)
         anchors = (_least(ranked, length - GRAM + 1) & PLACE).astype("i8")
         new = np.ones(len(use), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (use[1:] != use[:-1])
@@ -121,25 +131,13 @@ class Block:
         by_bucket = np.argsort(bucket, kind="stable")
         return bucket[by_bucket], (key << np.uint64(1) | several.astype("u8"))[by_bucket]
 
-    def keep_shared(self, buckets: int, shared: np.ndarray | None, common: np.ndarray) -> None:
-        """Leave only pieces whose anchor is shared, and find those of equal text.
-
-        ``shared`` has one bit for every anchor of every bucket, as :meth:`anchors` lists them.
-        """
-        bucket, key = self.anchors(buckets)
-        bits = np.zeros(len(key), bool)
-        for row in () if shared is None else shared:
-            at, end = np.searchsorted(bucket, [row["bucket"], row["bucket"] + 1])
-            bits[at:end] = np.unpackbits(np.frombuffer(row["bits"], "u1"), count=end - at)
-        passed = np.sort(key[bits] >> np.uint64(1))
-        own = self.pieces[3] >> np.uint64(1)
-        place = np.minimum(np.searchsorted(passed, own), max(0, len(passed) - 1))
-        kept = passed[place] == own if len(passed) else np.zeros(len(own), bool)
+    def keep_shared(self, shared: np.ndarray | None, common: np.ndarray) -> None:
+        """Leave only pieces whose anchor is ``shared``, and find those of equal text."""
+        passed = np.sort(np.frombuffer(b"".join(() if shared is None else shared), "u8"))
+        kept = among(self.pieces[3] >> np.uint64(1), passed)
         self.pieces = tuple(p[kept] for p in self.pieces)
-        if len(common) and np.isin(self.pieces[3], common).any():
-            wanted = np.zeros(len(self.strings), bool)
-            wanted[spread(self.pieces[0], self.pieces[1])] = True
-            self.pieces = pieces(self.text, wanted, self.length, common)
+        if len(common):
+            self._replace_anchors(common)
         numbers: dict[bytes, int] = {}
         data, more = self.data, self.length - 1
         self.equal = np.fromiter((numbers.setdefault(data[a:a + n + more], len(numbers))
@@ -151,6 +149,21 @@ class Block:
         self.sent = np.empty(len(numbers), "i8")        # one piece of each text
         self.sent[self.equal] = np.arange(len(self.equal))
 
+    def _replace_anchors(self, common: np.ndarray) -> None:
+        """Give strings whose anchor is common another one, looking only at their own text."""
+        often = np.zeros(len(self.pieces[3]), bool)
+        often[among(self.pieces[3], common)] = True
+        if not often.any():
+            return
+        wanted = np.zeros(len(self.text), bool)
+        wanted[spread(self.pieces[0][often], self.pieces[1][often])] = True
+        covered = np.cumsum(wanted, dtype="i4")
+        covered[self.length:] -= covered[:-self.length].copy()
+        places = np.flatnonzero(covered)
+        first, count, anchor, key = pieces(self.text[places], wanted[places][:len(places) - self.length + 1], self.length, common)
+        again = places[first], count, places[anchor], key
+        self.pieces = tuple(np.concatenate([p[~often], new]) for p, new in zip(self.pieces, again, strict=True))
+
     def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Different pieces (numbers of ``sent``) by bucket, and their buckets."""
         bucket = ((self.pieces[3][self.sent] >> np.uint64(1)) % np.uint64(buckets)).astype("i8")
@@ -273,32 +286,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield pd.DataFrame({"bucket": bucket[cuts], "block": row.block, "keys": [k.tobytes() for k in np.split(key, cuts[1:])][:len(cuts)]})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = [len(k) // 8 for k in rows["keys"]]
+        ends = np.cumsum([len(k) // 8 for k in rows["keys"]])
         keys = np.frombuffer(b"".join(rows["keys"]), "u8")
         values, which, count = np.unique(keys >> np.uint64(1), return_inverse=True, return_counts=True)
         shared = count > 1
         shared[which[(keys & np.uint64(1)).astype(bool)]] = True
         common = values[count > max(16, n_blocks // 8)]
-        bits = np.split(shared[which], np.cumsum(sizes)[:-1])
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "bits": [np.packbits(b).tobytes() for b in bits],
-                             "n": [int(b.sum()) for b in bits], "common": [common.tobytes()] + [b""] * (len(rows) - 1)})
+        back = [part[shared[own]] >> np.uint64(1) for part, own in zip(np.split(keys, ends[:-1]), np.split(which, ends[:-1]), strict=True)]
+        return pd.DataFrame({"block": rows["block"], "shared": [part.tobytes() for part in back],
+                             "n": [*map(len, back)], "common": [common.tobytes()] + [b""] * (len(rows) - 1)})
 
     anchors = blocks.mapInPandas(send_anchors, "bucket long, block long, keys binary")
-    met = stored_once(anchors.groupBy("bucket").applyInPandas(meet, "block long, bucket long, bits binary, n long, common binary"), "passage-anchors")
+    met = stored_once(anchors.groupBy("bucket").applyInPandas(meet, "block long, shared binary, n long, common binary"), "passage-anchors")
     # an anchor is common if an eighth of all blocks have it, so there are at most eight blocks' worth of them
     common = np.frombuffer(b"".join(r.common for r in met.where("common != X''").select("common").collect()), "u8")
     common = np.sort(np.concatenate([common << np.uint64(1), common << np.uint64(1) | np.uint64(1)]))
     n_shared = met.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     piece_buckets = max(tasks, n_shared * 2 * length // BUCKET_BYTES)
 
-    def by_block(bits: DataFrame, name: str) -> DataFrame:
-        return stored_once(bits.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias(name)), "passage-bits")
-
-    with_shared = blocks.join(by_block(met, "shared"), "block", "left")
+    # both uses of this join below read the same shuffle of the blocks
+    back = stored_once(met.groupBy("block").agg(F.collect_list("shared").alias("shared")), "passage-anchors")
+    with_shared = blocks.join(back, "block", "left")
 
     def sharing(row) -> Block:
         block = Block(row.ids, row.sizes, row.data, length)
-        block.keep_shared(anchor_buckets, row.shared, common)
+        block.keep_shared(row.shared, common)
         return block
 
     def send_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -330,6 +342,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     sent = with_shared.mapInPandas(send_pieces, "bucket long, block long, texts binary, sizes binary, leads binary, owners binary")
     earlier = sent.groupBy("bucket").applyInPandas(compare, "block long, bucket long, bits binary")
+    earlier = earlier.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("earlier"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -345,7 +358,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                     rows.append((doc_id, len(text), spans, kept))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"])
 
-    done = with_shared.join(by_block(earlier, "earlier"), "block", "left").mapInPandas(
+    done = with_shared.join(earlier, "block", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 

@@ -62,6 +62,8 @@ class SuffixOrder:
         places = (np.arange(0, len(text) + PERIOD, PERIOD)[:, None] + cover).ravel()
         places = places[places < len(text) + PERIOD]
         self.ranks = self._rank(places)
+        # for comparing single suffixes, which numpy is slow at
+        self.view, self.steps_list, self.slots_list = memoryview(self.ranks), self.steps.tolist(), self.slot.tolist()
 
     def _rank(self, places: np.ndarray) -> np.ndarray:
         """Ranks of the suffixes at the cover's places, by doubling the length compared."""
@@ -91,8 +93,10 @@ class SuffixOrder:
         return self.ranks[positions // PERIOD * self.per_period + self.slot[positions % PERIOD]]
 
     def _compare(self, a: int, b: int) -> int:
-        step = self.steps[a % PERIOD, b % PERIOD]
-        return int(self.rank_at(a + step) - self.rank_at(b + step)) or a - b
+        step = self.steps_list[a % PERIOD][b % PERIOD]
+        (n, i), (m, j) = divmod(a + step, PERIOD), divmod(b + step, PERIOD)
+        slots, per_period = self.slots_list, self.per_period
+        return self.view[n * per_period + slots[i]] - self.view[m * per_period + slots[j]] or a - b
 
     def _sorted(self, positions: np.ndarray) -> np.ndarray:
         first, second = self.words[positions], self.words[positions + 8]
