@@ -102,24 +102,6 @@ def test_replacing_objects_is_idempotent(spark, tiny_dir):
     assert once == thrice == want
 
 
-def test_incremental_ingest_resumes_without_loss_or_double_loading(spark, tiny_dir):
-    root = tempfile.mkdtemp(prefix="tripstats-incr-")
-    tables = loads.ObjectTripTables(spark, root)
-    # a run that wrote some objects but stopped before recording them
-    raw = read_raw_trips(spark, tiny_dir, YELLOW)
-    first = raw.select("source_file").where(F.col("source_file").startswith("yellow/2019/"))
-    name = sorted(r[0] for r in first.distinct().collect())[0]
-    loads.load_objects(tables, raw.where(F.col("source_file") == name), YELLOW)
-    loads.incremental_ingest(spark, tiny_dir, root, max_objects=3)
-    loads.incremental_ingest(spark, tiny_dir, root)
-    log = loads.incremental_ingest(spark, tiny_dir, root)
-    got = spark_rows(log)
-    assert got == duck_rows(duck_for(tiny_dir), loads.INCREMENTAL_INGEST_NEW_OBJECTS_SQL)
-    assert len({r[1] for r in got}) == len(got)
-    yellow = tables.read("yellow").drop("source_file")
-    assert spark_rows(yellow) == duck_rows(duck_for(tiny_dir), duckdb_sql.YELLOW_TRIPDATA_SQL)
-
-
 def test_quarantine_plus_loaded_equals_deduplicated(spark, tiny_dir):
     raw = read_raw_trips(spark, tiny_dir, YELLOW)
     per_file = lambda df: {r[0]: r[1] for r in df.groupBy("source_file").count().collect()}

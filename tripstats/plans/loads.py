@@ -7,10 +7,8 @@
 * ``ObjectTripTables``: trip tables partitioned by source object. Loading an object
   overwrites exactly that object's partition (dynamic partition overwrite), so
   reloading is idempotent and a stopped load can simply be run again.
-* ``incremental_ingest``: loads only objects that no earlier run completed and
-  records completions in a durable log table; a run that stops after writing but
-  before recording is repaired by the next run, which overwrites the same
-  partitions.
+
+Loads that append newly arrived objects are in :mod:`tripstats.plans.arrivals`.
 """
 
 from __future__ import annotations
@@ -25,11 +23,10 @@ from pyspark.sql import functions as F
 from tripstats.operators.cleaning import SOURCE_FILE, is_positive_sql
 from tripstats.plans.duckdb_sql import with_loaded_trips
 from tripstats.plans.ingest import cleaned_before_filter, ingest_trips
-from tripstats.plans.quality import source_objects
 from tripstats.schemas import ZONE_SCHEMA
-from tripstats.services import ALL_SERVICES, METERED_SERVICES, ServiceSpec
+from tripstats.services import METERED_SERVICES, ServiceSpec
 from tripstats.session import fresh_folder
-from tripstats.sources.raw import read_bucket_objects, read_raw_trips, read_table, select_prefix
+from tripstats.sources.raw import read_raw_trips, read_table, select_prefix
 from tripstats.sources.tables import TripWarehouse
 
 
@@ -152,73 +149,6 @@ def replace_by_source_object(spark: SparkSession, data_dir: str, root: str,
     return tables.rows_per_object([s.name for s in METERED_SERVICES])
 
 
-# Incremental ingest ---------------------------------------------------------------
-
-LOG_SCHEMA = "service string, object_name string, rows_loaded bigint"
-
-
-class IngestLog:
-    """Durable record of completed objects: one Parquet file set per run, appended."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        except AnalysisException as err:  # no run has completed yet
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return self.spark.createDataFrame([], LOG_SCHEMA)
-            raise
-
-    def record(self, done: DataFrame) -> None:
-        done.select("service", "object_name", "rows_loaded").write.mode("append").parquet(self.path)
-
-
-def chosen_trip_objects(objects: DataFrame, year: int = 2019) -> DataFrame:
-    """Objects an ingest reads that are trip files ('.parquet' names)."""
-    return source_objects(objects, year).where(F.col("object_name").endswith(".parquet"))
-
-
-def incremental_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    services: Sequence[ServiceSpec] = ALL_SERVICES,
-    max_objects: int | None = None,
-) -> DataFrame:
-    """One run: load objects not yet recorded, then record them.
-
-    ``max_objects`` bounds how many new objects this run takes (oldest first by
-    update time), which lets a large backlog be worked off over several runs.
-    Returns the full log after the run.
-    """
-    tables = ObjectTripTables(spark, root)
-    log = IngestLog(spark, f"{root}/_ingest_log")
-    wanted = chosen_trip_objects(read_bucket_objects(spark, data_dir)).where(
-        F.col("service").isin([s.name for s in services]))
-    done = log.read().select("object_name")
-    pending = wanted.join(done, "object_name", "left_anti")
-    if max_objects is not None:
-        pending = pending.orderBy("updated_at", "object_name").limit(max_objects)
-    # Fix this run's object list before the log changes: reliable checkpoint in the
-    # shared checkpoint folder.
-    pending = pending.select("service", "object_name").checkpoint(eager=True)
-    for spec in services:
-        names = pending.where(F.col("service") == spec.name).select(
-            F.col("object_name").alias(SOURCE_FILE))
-        raw = read_raw_trips(spark, data_dir, spec).join(names, SOURCE_FILE, "left_semi")
-        load_objects(tables, raw, spec)
-    taken = pending.select(F.col("object_name").alias(SOURCE_FILE))
-    counts = tables.rows_per_object([s.name for s in services], taken).select(
-        F.col(SOURCE_FILE).alias("object_name"), F.col("n_rows").alias("rows_loaded"))
-    finished = pending.join(counts, "object_name", "left").select(
-        "service", "object_name", F.coalesce(F.col("rows_loaded"), F.lit(0)).alias("rows_loaded"))
-    log.record(finished)
-    return log.read()
-
-
 # Jobs over a data folder ---------------------------------------------------------
 
 
@@ -244,19 +174,6 @@ def run_replace_trips_by_source_object(spark: SparkSession, data_dir: str) -> Da
     return replace_by_source_object(spark, data_dir, fresh_folder(spark, "replace"))
 
 
-def run_incremental_ingest_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all trip objects in runs of a few objects, then one run with nothing
-    new; return the completion record."""
-    root = fresh_folder(spark, "incremental")
-    total = chosen_trip_objects(read_bucket_objects(spark, data_dir)).count()
-    batch = max(1, total // 3 + 1)
-    log = None
-    for _ in range(4):
-        log = incremental_ingest(spark, data_dir, root, max_objects=batch)
-    return log
-
-
-
 # The same loads in plain SQL over the raw tables (DuckDB test oracles) -----------
 
 LOAD_ZONE_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM zone_lookup"
@@ -273,14 +190,3 @@ QUARANTINE_INVALID_METERED_TRIPS_SQL = with_loaded_trips(f"""
 REPLACE_TRIPS_BY_SOURCE_OBJECT_SQL = with_loaded_trips("""
   SELECT 'yellow' AS service, source_file, count(*) AS n_rows FROM yellow_tripdata GROUP BY 2
   UNION ALL SELECT 'green', source_file, count(*) FROM green_tripdata GROUP BY 2""")
-INCREMENTAL_INGEST_NEW_OBJECTS_SQL = with_loaded_trips("""
-  , loaded AS (
-    SELECT source_file, count(*) AS n FROM yellow_tripdata GROUP BY 1
-    UNION ALL SELECT source_file, count(*) FROM green_tripdata GROUP BY 1
-    UNION ALL SELECT source_file, count(*) FROM fhv_tripdata GROUP BY 1),
-  chosen AS (""" + " UNION ALL ".join(
-    f"SELECT '{s}' AS service, object_name FROM bucket_objects "
-    f"WHERE starts_with(object_name, '{s}/2019') AND ends_with(object_name, '.parquet')"
-    for s in ("yellow", "green", "fhv")) + """)
-  SELECT c.service, c.object_name, coalesce(l.n, 0) AS rows_loaded
-  FROM chosen c LEFT JOIN loaded l ON l.source_file = c.object_name""")

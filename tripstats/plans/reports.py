@@ -295,13 +295,13 @@ def run_zone_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same reports in plain SQL over the raw tables (DuckDB test oracles) -----
 
 _TOP1 = "ORDER BY {n} DESC, {k} ASC NULLS LAST LIMIT 1"
-_MONTH_SEASON = (
+MONTH_SEASON = (
     "CASE WHEN month(pickup_time) IN (12, 1, 2) THEN 'Winter' "
     "WHEN month(pickup_time) IN (3, 4, 5) THEN 'Spring' "
     "WHEN month(pickup_time) IN (6, 7, 8) THEN 'Summer' "
     "WHEN month(pickup_time) IN (9, 10, 11) THEN 'Autumn' END"
 )
-_NORMALIZED = (
+NORMALIZED_PERIOD = (
     "CASE WHEN lower(pickup_period) = 'midnight' THEN 'Late Night' "
     "WHEN lower(pickup_period) = 'morning' THEN 'Morning' "
     "WHEN lower(pickup_period) = 'afternoon' THEN 'Afternoon' "
@@ -311,11 +311,11 @@ _NORMALIZED = (
 SEASON_COUNTS_STORED_SQL = with_loaded_trips(
     "SELECT season, count(*) AS ride_count FROM trips GROUP BY season")
 SEASON_COUNTS_BY_MONTH_SQL = with_loaded_trips(
-    f"SELECT {_MONTH_SEASON} AS season, count(*) AS ride_count FROM trips GROUP BY 1")
+    f"SELECT {MONTH_SEASON} AS season, count(*) AS ride_count FROM trips GROUP BY 1")
 PICKUP_PERIOD_COUNTS_STORED_SQL = with_loaded_trips(
     "SELECT pickup_period, count(*) AS pickup_count FROM trips GROUP BY pickup_period")
 PICKUP_PERIOD_COUNTS_NORMALIZED_SQL = with_loaded_trips(
-    f"SELECT {_NORMALIZED} AS pickup_period, count(*) AS pickup_count FROM trips "
+    f"SELECT {NORMALIZED_PERIOD} AS pickup_period, count(*) AS pickup_count FROM trips "
     "WHERE pickup_period IS NOT NULL GROUP BY 1")
 WEEKDAY_COUNTS_STORED_SQL = with_loaded_trips(
     "SELECT day_of_week, count(*) AS pickup_count FROM trips GROUP BY day_of_week")
@@ -326,11 +326,11 @@ TOP_PICKUP_PERIOD_STORED_SQL = PICKUP_PERIOD_COUNTS_STORED_SQL + " " + _TOP1.for
     n="pickup_count", k="pickup_period")
 TOP_PICKUP_PERIOD_NORMALIZED_SQL = with_loaded_trips(
     f"""SELECT * FROM (
-      SELECT {_NORMALIZED} AS pickup_period, count(*) AS pickup_count FROM trips
+      SELECT {NORMALIZED_PERIOD} AS pickup_period, count(*) AS pickup_count FROM trips
       WHERE pickup_period IS NOT NULL GROUP BY 1) c
     WHERE pickup_count = (SELECT max(pickup_count) FROM (
       SELECT count(*) AS pickup_count FROM trips WHERE pickup_period IS NOT NULL
-      GROUP BY {_NORMALIZED}))""")
+      GROUP BY {NORMALIZED_PERIOD}))""")
 TOP_WEEKDAY_STORED_SQL = WEEKDAY_COUNTS_STORED_SQL + " " + _TOP1.format(n="pickup_count",
                                                                         k="day_of_week")
 TOP_WEEKDAY_NUMBER_SQL = with_loaded_trips(
@@ -340,7 +340,7 @@ TOP_WEEKDAY_NAME_SQL = with_loaded_trips(
     "SELECT dayname(pickup_time) AS day_of_week, count(*) AS pickup_count "
     "FROM trips GROUP BY 1 " + _TOP1.format(n="pickup_count", k="day_of_week"))
 NORMALIZE_PERIOD_LABEL_SQL = with_loaded_trips(
-    f"SELECT pickup_period, {_NORMALIZED} AS normalized FROM (SELECT DISTINCT pickup_period FROM trips)")
+    f"SELECT pickup_period, {NORMALIZED_PERIOD} AS normalized FROM (SELECT DISTINCT pickup_period FROM trips)")
 TOP_ZONE_NAME_BY_LOOKUP_ROWS_SQL = (
     "SELECT Zone AS zone, count(*) AS location_count FROM zone_lookup GROUP BY Zone "
     + _TOP1.format(n="location_count", k="zone"))

@@ -9,11 +9,16 @@ into the Parquet scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, TimestampNTZType, TimestampType
 
 from tripstats.services import ServiceSpec
 
@@ -49,31 +54,67 @@ def select_prefix(raw: DataFrame, prefix: str, col: str = SOURCE_FILE) -> DataFr
     return raw.where(name_has_prefix(F.col(col), prefix))
 
 
-def read_trip_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+def trip_files(spark: SparkSession, root: str) -> DataFrame:
+    """The Parquet files under ``root``: ``path``, ``name`` (the path below ``root``) and
+    ``columns``, their names and types as the file's footer states them.
+
+    Footers are read by tasks, many at once, through pyarrow's file systems.
+    """
+    base = re.sub(r"^[a-z0-9]+:/*", "/", root.rstrip("/")) + "/"
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .option("pathGlobFilter", "*.parquet").load(root).select("path"))
+
+    def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                if path.startswith("file:"):
+                    files, own = fs.LocalFileSystem(), unquote("/" + path.removeprefix("file:").lstrip("/"))
+                else:
+                    files, own = fs.FileSystem.from_uri(path)
+                schema = pq.read_schema(own, filesystem=files)
+                found.append(", ".join(f"{f.name} {f.type}" for f in schema))
+            yield batch.assign(name=batch["path"].str.partition(base)[2], columns=found)
+
+    return listed.mapInPandas(read_footers, "path string, name string, columns string")
+
+
+def common_type(types: set[DataType]) -> str:
+    """What a column becomes whose type differs between files."""
+    if all(isinstance(t, NumericType) for t in types):
+        return "double"
+    times = any(isinstance(t, (TimestampType, TimestampNTZType)) for t in types)
+    return "timestamp_ntz" if times else "string"
+
+
+def wall_clock_times(df: DataFrame) -> DataFrame:
+    """Instants as the wall-clock times of UTC, whatever the session's time zone is."""
+    return df.withColumns({f.name: F.convert_timezone(None, F.lit("UTC"), F.col(f.name).cast("timestamp_ntz"))
+                           for f in df.schema if f.dataType == TimestampType()})
+
+
+def read_trip_files(spark: SparkSession, root: str, prefix: str, files: DataFrame | None = None) -> DataFrame | None:
     """Raw rows of the Parquet files under ``root`` whose path there starts with ``prefix``.
 
     ``source_file`` is the path below ``root``. Files may disagree on a column's type, as
-    a column with missing values is written as double and one without as integer: files of
-    one schema are scanned together, and a numeric column that differs becomes double, any
-    other text. Only each file's footer is read to tell. Missing columns are null.
+    a column with missing values is written as double and one without as integer, and times
+    may be text. Files of the same columns are scanned together; then numbers of different
+    types become doubles, times wall-clock times and anything else text. Missing columns are
+    null. ``files`` saves listing them again (see :func:`trip_files`). None if there are none.
     """
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-              .option("pathGlobFilter", "*.parquet").load(root).select("path").collect())
-    base = re.sub(r"^[a-z0-9]+:/*", "/", root.rstrip("/")) + "/"
-    alike: dict[str, list[str]] = {}
-    for (path,) in listed:
-        if path.partition(base)[2].startswith(prefix):
-            alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    files = trip_files(spark, root) if files is None else files
+    alike = (files.where(name_has_prefix(F.col("name"), prefix)).groupBy("columns")
+             .agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("columns").collect())  # one row for each set of columns
     if not alike:
-        raise FileNotFoundError(f"no trip files start with {prefix} under {root}")
+        return None
+    base = re.sub(r"^[a-z0-9]+:/*", "/", root.rstrip("/")) + "/"
     name = F.substring_index(F.col("_metadata.file_path"), base, -1)
-    parts = [spark.read.parquet(*sorted(paths)).select("*", name.alias(SOURCE_FILE)) for paths in alike.values()]
+    parts = [wall_clock_times(spark.read.parquet(*row.paths).select("*", name.alias(SOURCE_FILE))) for row in alike]
     kinds: dict[str, set] = {}
     for part in parts:
         for field in part.schema:
             kinds.setdefault(field.name, set()).add(field.dataType)
-    common = {c: "double" if all(isinstance(t, NumericType) for t in types) else "string"
-              for c, types in kinds.items() if len(types) > 1}
+    common = {c: common_type(types) for c, types in kinds.items() if len(types) > 1}
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
         part.withColumns({c: F.col(c).cast(t) for c, t in common.items() if c in part.columns}) for part in parts])
 
