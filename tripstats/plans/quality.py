@@ -406,15 +406,15 @@ PICKUPS_WITH_ZONE_NAMES_SQL = with_loaded_trips(
     """SELECT t.pickup_time, t.pickup_location_id, z.Borough AS borough, z.Zone AS zone,
       z.service_zone, t.total_amount
     FROM yellow_tripdata t JOIN zone_lookup z ON t.pickup_location_id = z.LocationID""")
-_FHV_2019_DEDUP = _FHV_DEDUP_SQL + " WHERE starts_with(source_file, 'fhv/2019')"
+FHV_2019_DEDUP = _FHV_DEDUP_SQL + " WHERE starts_with(source_file, 'fhv/2019')"
 FHV_BASE_TRIP_COUNTS_SQL = f"""SELECT base, count(*) AS n_trips,
     count(*) FILTER (WHERE SR_Flag = 1) AS n_shared,
     count(*) FILTER (WHERE aff IS NOT NULL AND aff <> base) AS n_other_affiliation
   FROM (SELECT upper(regexp_replace(dispatching_base_num, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS base, upper(regexp_replace(Affiliated_base_number, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS aff,
-          SR_Flag FROM ({_FHV_2019_DEDUP})) GROUP BY base"""
+          SR_Flag FROM ({FHV_2019_DEDUP})) GROUP BY base"""
 SHARED_RIDE_SHARE_BY_MONTH_SQL = f"""SELECT CAST(month(pickup_datetime) AS INTEGER) AS month,
     count(*) AS n_trips, count(*) FILTER (WHERE SR_Flag = 1) AS n_shared,
     count(*) FILTER (WHERE SR_Flag = 1) / count(*) AS shared_share
-  FROM ({_FHV_2019_DEDUP})
+  FROM ({FHV_2019_DEDUP})
   WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2020-01-01'
   GROUP BY 1"""
