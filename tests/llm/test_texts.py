@@ -48,6 +48,9 @@ def test_words_are_found_between_marks_and_in_long_or_letterless_chunks(spark):
                   ".".join(["ta", "rimo"] * 20 + ["grumbok"]), "ta,grumb0k"):
         assert "grumbok" in toxicity.restored_words(chunk, model), chunk
     assert "sobolos" in toxicity.restored_words("5080105", model)
+    assert "sobolos" in toxicity.restored_words("sobolo$", model) and "sobolos" in toxicity.restored_words("sobolo$,", model)
+    for text in ("g  r  u  m  b  o  k", "g\tr\tu\tm\tb\to\tk"):
+        assert "grumbok" in toxicity.spaced_words(f"ta {text} rimo", model)
     assert toxicity.restored_words("2,222", model) == ["2", "2,222", "222"]
 
 
@@ -167,3 +170,16 @@ def test_rows_of_the_query_take_no_places():
     vectors, ids = np.array([[9.0]] * 10 + [[float(i)] for i in range(8)]), np.array([50] * 10 + [*range(8)])
     found = vector_search.BallTree.build(vectors, ids).search(np.array([[1.0]]), np.array([50]), np.array([-np.inf]), 2)
     assert sorted(found) == [(50, 6, 6), (50, 7, 7)]
+
+
+def test_versions_are_labelled_only_where_the_text_names_them(spark):
+    cases = {
+        "Licensed under the Apache License.": "apache", "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache License, Version 3.0": "apache", "Licensed under the Mozilla Public License": "mpl",
+        "Licensed under the Mozilla Public License 2.0": "mpl-2.0",
+        "This work is licensed under a Creative Commons Attribution License": "cc-by",
+        "Licensed under a Creative Commons Attribution 4.0 licence": "cc-by-4.0",
+        "Released under the GNU General Public License v3.0": "gpl,gpl-3.0", "Released under the GNU General Public License": "gpl"}
+    docs = spark.createDataFrame([(i, f"ta rimo {text} so ne lu") for i, text in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == [*cases.values()]

@@ -11,7 +11,6 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import pandas as pd
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.llm.lexicon import Lexicon
+from tripstats.llm.worker_cache import kept
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words, split_words
 
 COUNTED_AT_ONCE = 150_000
@@ -61,7 +61,6 @@ def build_lexicon(docs: DataFrame, folder: str, tokenizer_path: str, size: int =
     return uri
 
 
-@lru_cache(maxsize=1)
 def _codec(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
     lexicon, tokenizer = Lexicon.load(lexicon_uri), load_tokenizer(tokenizer_path)
     names = {i: token for token, i in tokenizer.get_vocab().items()}
@@ -98,7 +97,7 @@ def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
 
     @F.pandas_udf(", ".join(["n_tokens long", *(f"{c} {CODED[c]}" for c in wanted)]))
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(lexicon_uri, tokenizer_path)
+        codec = kept(("codec", lexicon_uri), lambda: _codec(lexicon_uri, tokenizer_path))
         for texts in batches:
             rows = []
             for values in codec.encode(texts.tolist()):

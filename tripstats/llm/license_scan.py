@@ -9,6 +9,8 @@ much of the template it covers. Everything is built-in SQL expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ PHRASES = {
 }
 # Names that short notices give to a licence, by label.
 NAMES = {
+    "apache": ("Apache License",),
+    "mpl": ("Mozilla Public License", "MPL"),
     "apache-1.1": ("Apache License, Version 1.1", "Apache License 1.1", "Apache-1.1"),
     "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
     "mit-notice": ("MIT License", "MIT"),
@@ -41,6 +45,8 @@ NAMES = {
                           ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
        for v in ("2.0", "2.5", "3.0", "4.0")},
+    **{f"cc-{kind.lower()}": (f"CC {kind} license", f"Creative Commons {name} License", f"a Creative Commons {name} License")
+       for kind, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"))},
 }
 # None shares three in five of its word triples with plain prose.
 LEAD_INS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "terms of the {}",
@@ -124,11 +130,28 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_places", F.expr(f"CASE WHEN _lowered rlike '{'|'.join(seen)}' THEN {places} ELSE {none} END"))
 
 
+def version_place(label: str, text: str) -> tuple[int, int] | None:
+    """First and last word of a template that state its label's version; None without one."""
+    version = re.search(r"-(\d+)\.(\d+)$", label)
+    if not version:
+        return None
+    words = re.findall("[0-9a-z]+", text.lower())
+    major = [i for i, word in enumerate(words) if word.removeprefix("v") == version[1]]
+    whole = [i for i in major if words[i + 1:i + 2] == [version[2]]]
+    return (whole[0], whole[0] + 1) if whole else (major[0], major[0])
+
+
 def template_positions(spark: SparkSession, k: int) -> DataFrame:
-    """Hash and place of every k-gram of every template; a few thousand rows."""
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, label string, text string")
+    """Hash and place of every k-gram of every template; a few thousand rows.
+
+    ``tells`` is true for k-grams that hold the whole version, and null for templates of a
+    licence without one.
+    """
+    rows = [(i, label, text, *(version_place(label, text) or (None, None))) for i, (label, text) in enumerate(TEMPLATES)]
+    templates = spark.createDataFrame(rows, "template int, label string, text string, first int, last int")
     grams = with_words(templates).withColumn("_grams", F.expr(gram_hashes(k)))
-    return grams.select("template", "label", F.size("_grams").alias("grams"), F.posexplode("_grams").alias("at", "hash"))
+    return grams.select("template", "label", F.size("_grams").alias("grams"), "first", "last", F.posexplode("_grams").alias("at", "hash")).select(
+        "template", "label", "grams", "at", "hash", F.expr(f"at <= first AND at + {k - 1} >= last").alias("tells"))
 
 
 def template_spans(docs: DataFrame, k: int = 3, shift: int = 2, min_covered: float = 0.6) -> DataFrame:
@@ -136,7 +159,8 @@ def template_spans(docs: DataFrame, k: int = 3, shift: int = 2, min_covered: flo
 
     ``docs`` has the columns ``keys`` names and ``_words``. Diagonals up to ``shift`` words
     apart are one span; a span counts if it holds ``min_covered`` of the template's k-grams
-    and none that it overlaps has more of them or, with as many, covers more.
+    and none that it overlaps has more of them or, with as many, covers more. A template of
+    one version of a licence counts only where the text names that version.
     Returns the keys, ``label``, ``first_word``, ``last_word`` and ``covered``.
     """
     keys = [c for c in docs.columns if not c.startswith("_")]
@@ -144,14 +168,14 @@ def template_spans(docs: DataFrame, k: int = 3, shift: int = 2, min_covered: flo
             .join(F.broadcast(template_positions(docs.sparkSession, k)), "hash"))
     diagonals = (hits.withColumn("diagonal", F.col("word") - F.col("at"))
                  .groupBy(*keys, "template", "label", "grams", "diagonal")
-                 .agg(F.collect_set("at").alias("at"), F.min("word").alias("first_word"), F.max("word").alias("last_word")))
+                 .agg(F.collect_set("at").alias("at"), F.max("tells").alias("tells"), F.min("word").alias("first_word"), F.max("word").alias("last_word")))
     along = Window.partitionBy(*keys, "template").orderBy("diagonal")
     starts = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > shift).cast("int"), F.lit(0))
     merged = (diagonals.withColumn("_starts", starts).withColumn("_span", F.sum("_starts").over(along))
               .groupBy(*keys, "template", "label", "grams", "_span")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("_votes"),
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("_votes"), F.max("tells").alias("_tells"),
                    F.min("first_word").alias("first_word"), (F.max("last_word") + k - 1).alias("last_word")))
-    spans = merged.withColumn("covered", F.col("_votes") / F.col("grams")).where(F.col("covered") >= min_covered)
+    spans = merged.withColumn("covered", F.col("_votes") / F.col("grams")).where(F.col("covered") >= min_covered).where("_tells IS NOT FALSE")
     rank = F.struct("_votes", "covered")
     own = F.struct("first_word", "last_word", rank.alias("rank"))
     around = Window.partitionBy(*keys).orderBy("first_word").rangeBetween(-REACH, REACH)

@@ -58,10 +58,11 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
-                temperature: float = 0.5, seed: int = 17) -> DataFrame:
+                temperature: float = 0.5, seed: int = 17, number: str | None = "copy") -> DataFrame:
     """Every document as often as drawn, in a global random order.
 
-    Returns the columns of ``docs`` and ``copy``, counted from 1. Documents are told apart
+    Returns the columns of ``docs`` and each row's number among its copies, counted from 1, in
+    the column ``number`` (which replaces one of that name; None: no such column). Documents are told apart
     by ``doc_id`` and text, so fully repeated rows draw the same number. Null texts take
     part with their source's rate; an empty table stays empty.
     """
@@ -76,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     return (docs.withColumn("_position", position)
             .join(rates, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("_copies", copies).where("_copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "_position"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy", "_position"))
             .repartition("_place").sortWithinPartitions("_place")
-            .select(*docs.columns, "copy"))
+            .select(*[c for c in docs.columns if c != number], *([F.col("_copy").alias(number)] if number else [])))

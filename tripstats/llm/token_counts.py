@@ -8,12 +8,12 @@ count of a text is then one for each proven word plus the merged length of the o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.llm.worker_cache import kept
 from tripstats.llm.word_encoding import WORD, ChunkEncoder, load_tokenizer, merge_words
 
 WORD_END = "</w>"
@@ -33,7 +33,6 @@ def proven_single_tokens(tokenizer_path: str) -> frozenset[str]:
     return frozenset(w for w, e in zip(words, encoded, strict=True) if e.ids == [own_id[w]])
 
 
-@lru_cache(maxsize=1)
 def _counter(tokenizer_path: str) -> ChunkEncoder:
     tokenizer = load_tokenizer(tokenizer_path)
     single = proven_single_tokens(tokenizer_path)
@@ -58,7 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, text:
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(tokenizer_path)
+        counter = kept(("counts", tokenizer_path), lambda: _counter(tokenizer_path))
         for texts in batches:
             yield pd.Series([sum(x) for x in counter.encode(texts.tolist())], dtype="int64")
 

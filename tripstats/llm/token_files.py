@@ -17,7 +17,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.llm.shared_files import map_array, write_arrays
+from tripstats.llm.worker_cache import kept
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words
 
 NULL_ID = np.iinfo("int64").min
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> tuple[ChunkEncoder, str]:
     tokenizer = load_tokenizer(tokenizer_path)
     dtype, code = ("<u2", "H") if tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
@@ -54,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
 
     def write_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, dtype = _encoder(tokenizer_path)
+        encoder, dtype = kept(("ids", tokenizer_path), lambda: _encoder(tokenizer_path))
         end = np.array([end_id], dtype).tobytes()
         part = f"{folder}/{uuid.uuid4().hex}"
         doc_ids, lengths = [], []

@@ -18,7 +18,8 @@ import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.llm.worker_cache import kept
+
 # Letters that a character may stand for besides itself.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -41,9 +44,11 @@ ALPHABET = " abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóô
 SIZE = len(ALPHABET) + 1
 SWAP_COST = 1.0
 # Three or more single characters in a row, and characters set apart within a word.
-SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+SPACED = re.compile(r"(?<!\S)\S(?:[ \t]{1,2}\S){2,}(?!\S)")
 SET_APART = re.compile(r"[^\W_](?:[.\-_*][^\W_]){2,}")
 DISGUISED = re.compile(r"[0-9@$!|+(€£*#]|(.)\1\1")
+# Symbols that end no plain word, perhaps before punctuation.
+ENDING = regex.compile(r"[^\W\d_][$+@|€£]+[\p{P}]*$")
 RUN = re.compile(r"(.)\1*")
 LONGEST_WORD = 60
 KEPT_WORDS = 150_000
@@ -142,13 +147,14 @@ def restored_words(chunk: str, model: CharacterModel) -> list[str]:
     """A chunk's words as written and, if it looks disguised, as restored."""
     raw = chunk.lower()
     word = EDGES.sub("", raw)
-    if word.isalpha() and raw[0] == word[0] and len(set(word)) > len(word) - 2:
+    disguised_end = ENDING.search(raw) is not None
+    if word.isalpha() and raw[0] == word[0] and not disguised_end and len(set(word)) > len(word) - 2:
         return [word]  # nothing stands for a letter and none stands three times
     found = {word, *BREAKS.split(word)}
     only_lookalikes = all(c in LOOKALIKES for c in raw)
     if only_lookalikes or any(map(str.isalpha, raw)):
         joined = re.sub(r"[.\-_*]", "", word) if SET_APART.fullmatch(word) else word
-        if only_lookalikes or joined != word or DISGUISED.search(word) or raw[:1] in LOOKALIKES:
+        if only_lookalikes or joined != word or DISGUISED.search(word) or raw[:1] in LOOKALIKES or disguised_end:
             # an edge may be part of the disguise: $cum
             readings = {joined, ENDS.sub("", raw), *PLAIN_BREAKS.split(raw)} | ({raw} if only_lookalikes else set())
             found.update(w for x in readings if x for w in restore_pieces(word_lattice(x), model))
@@ -159,7 +165,7 @@ def spaced_words(text: str, model: CharacterModel) -> list[str]:
     """Words spelled out with spaces, put together again."""
     found = []
     for match in SPACED.finditer(text):
-        letters = match[0].lower().replace(" ", "")
+        letters = "".join(match[0].lower().split())
         # longer runs are tables or lists; they are read in overlapping pieces
         for start in range(0, len(letters), LONGEST_WORD // 2):
             piece = letters[start:start + LONGEST_WORD]
@@ -292,12 +298,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     Null and empty texts get the score of a text without any sign of toxicity. Columns of
     the added names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid4().hex
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # the words it has seen belong to the worker, not to the shared model
+        own = kept(("toxicity", name), lambda: replace(shared.value))
         for texts in batches:
-            yield pd.Series([shared.value.score(text) for text in texts], dtype=float)
+            yield pd.Series([own.score(text) for text in texts], dtype=float)
 
     return (docs.withColumn("score", score("text"))
             .withColumn("predicted", F.when(F.col("score") >= threshold, 1).otherwise(0)))

@@ -79,8 +79,9 @@ class ChunkEncoder:
     """Values of texts, each combined from the values of their chunks' words.
 
     ``encode_words`` gives a value for every word of a list, ``combine`` joins the
-    values of several words into one. ``limit`` bounds the chunks and words a worker
-    keeps; when it is reached, they are forgotten and learnt anew.
+    values of several words into one. ``limit`` bounds the chunks and words a worker keeps,
+    in two generations: when the younger is full, it becomes the older, and what the older
+    one had is forgotten unless it was met again meanwhile.
     """
 
     def __init__(self, special: Iterable[str], encode_words: Callable[[list[str]], list],
@@ -89,6 +90,8 @@ class ChunkEncoder:
         self.encode_words, self.combine, self.limit = encode_words, combine, limit
         self.chunks: dict[str, object] = {}
         self.words: dict[str, object] = {}
+        self.older_chunks: dict[str, object] = {}
+        self.older_words: dict[str, object] = {}
 
     def _is_whole(self, text: str) -> bool:
         """Only the library can tell where this text's chunks end."""
@@ -100,8 +103,13 @@ class ChunkEncoder:
         return text.split() if text else []
 
     def _learn(self, unseen: set[str]) -> None:
-        parts = {chunk: split_words(chunk) for chunk in unseen}
-        new = list({w for words in parts.values() for w in words if w not in self.words})
+        older = self.older_chunks
+        again = [chunk for chunk in unseen if chunk in older]
+        self.chunks.update((chunk, older[chunk]) for chunk in again)
+        parts = {chunk: split_words(chunk) for chunk in unseen.difference(again)}
+        needed = {w for words in parts.values() for w in words if w not in self.words}
+        new = [w for w in needed if w not in self.older_words]
+        self.words.update((w, self.older_words[w]) for w in needed.difference(new))
         self.words.update(zip(new, self.encode_words(new), strict=True))
         known = self.words
         for chunk, words in parts.items():
@@ -120,6 +128,7 @@ class ChunkEncoder:
                 if len(chunk) > LONGEST_KEPT:
                     del known[chunk]
                     self.words.pop(chunk, None)
-            if len(known) > self.limit or len(self.words) > self.limit:
-                known.clear()
-                self.words.clear()
+            if len(known) > self.limit // 2:
+                self.older_chunks, self.chunks = known, {}
+            if len(self.words) > self.limit // 2:
+                self.older_words, self.words = self.words, {}
