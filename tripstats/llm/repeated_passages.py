@@ -4,7 +4,7 @@ A passage counts as repeated if a string of a given length also starts in a docu
 smaller id. To find all such strings, the suffixes of all texts are sorted; equal strings
 then stand next to each other. No machine could hold all suffixes, and most need no sorting:
 
-1. Texts are packed into blocks of a few megabytes.
+1. Texts are packed into blocks of a megabyte.
 2. In every string of the given length, one short gram of bytes is its anchor: the one of
    smallest hash. Equal strings have equal anchors. Neighbouring strings mostly share theirs
    and form a piece of text.
@@ -27,14 +27,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from tripstats.llm.batches import keep_batches_small
 from tripstats.llm.suffix_order import PERIOD, SuffixOrder
 from tripstats.session import stored_once
 
 GRAM = 20                   # bytes of an anchor
-BLOCK_BYTES = 1 << 21
-BUCKET_BYTES = 1 << 23      # aimed at for what meets in one task
+BLOCK_BYTES = 1 << 20       # of text; compressed, a block stays small enough for Spark to move as one row
+BUCKET_BYTES = 1 << 22      # aimed at for what meets in one task
 AT_ONCE = 1 << 14           # strings looked at together
 PLACE = np.uint64((1 << 17) - 1)     # low bits of a ranked hash, for the gram's place
 NO_ID = (1 << 63) - 1
@@ -234,11 +235,11 @@ def seen_earlier(texts: list[bytes], leads: np.ndarray, owners: np.ndarray, leng
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``ids``, ``sizes`` and ``data``: texts joined up to a few megabytes."""
+    """``block``, ``ids``, ``sizes``, their sum ``size``, and ``data``: texts joined and compressed."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def block() -> pd.DataFrame:
-            made = pd.DataFrame({"block": [uuid4().int >> 65], "ids": [ids[:]], "sizes": [[*map(len, texts)]], "data": [b"".join(texts)]})
+            made = pd.DataFrame({"block": [uuid4().int >> 65], "ids": [ids[:]], "sizes": [[*map(len, texts)]], "size": sum(map(len, texts)), "data": [compress(b"".join(texts))]})
             ids.clear()
             texts.clear()
             return made
@@ -258,7 +259,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     return (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
-            .mapInPandas(pack, "block long, ids array<long>, sizes array<int>, data binary"))
+            .mapInPandas(pack, "block long, ids array<long>, sizes array<int>, size long, data binary"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -274,14 +275,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     keep_batches_small(spark)
     blocks = stored_once(pack_blocks(docs), "passage-blocks")
-    n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()
+    n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    anchor_buckets = max(tasks, n_bytes // 2 // BUCKET_BYTES)
+    anchor_buckets = max(tasks, n_bytes // 4 // BUCKET_BYTES)
 
     def send_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                bucket, key = Block(row.ids, row.sizes, row.data, length).anchors(anchor_buckets)
+                bucket, key = Block(row.ids, row.sizes, decompress(row.data), length).anchors(anchor_buckets)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                 yield pd.DataFrame({"bucket": bucket[cuts], "block": row.block, "keys": [k.tobytes() for k in np.split(key, cuts[1:])][:len(cuts)]})
 
@@ -309,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     with_shared = blocks.join(back, "block", "left")
 
     def sharing(row) -> Block:
-        block = Block(row.ids, row.sizes, row.data, length)
+        block = Block(row.ids, row.sizes, decompress(row.data), length)
         block.keep_shared(row.shared, common)
         return block
 
@@ -324,7 +325,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 parts = [slice(a, b) for a, b in pairwise([*cuts, len(bucket)])]
                 yield pd.DataFrame({
                     "bucket": bucket[cuts], "block": row.block,
-                    "texts": [b"".join([row.data[a:b] for a, b in zip(first[p].tolist(), ends[p].tolist(), strict=True)]) for p in parts],
+                    "texts": [compress(b"".join([block.data[a:b] for a, b in zip(first[p].tolist(), ends[p].tolist(), strict=True)])) for p in parts],
                     "sizes": [(ends - first)[p].astype("i4").tobytes() for p in parts],
                     "leads": [(anchor - first)[p].astype("i4").tobytes() for p in parts],
                     "owners": [block.owner[order[p]].tobytes() for p in parts]})
@@ -332,7 +333,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = [np.frombuffer(s, "i4") for s in rows["sizes"]]
         texts = []
-        for joined, own in zip(rows["texts"], sizes, strict=True):
+        for joined, own in zip(map(decompress, rows["texts"]), sizes, strict=True):
             ends = np.cumsum(own).tolist()
             texts += [joined[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         found = seen_earlier(texts, np.frombuffer(b"".join(rows["leads"]), "i4"), np.frombuffer(b"".join(rows["owners"]), "i8"), length)
@@ -347,11 +348,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                gone = sharing(row).repeated(piece_buckets, row.earlier)
+                block = sharing(row)
+                gone = block.repeated(piece_buckets, row.earlier)
                 ends = np.cumsum(row.sizes)
                 rows = []
                 for doc_id, a, b in zip(row.ids, ends - row.sizes, ends, strict=True):
-                    out, text = gone[a:b], row.data[a:b]
+                    out, text = gone[a:b], block.data[a:b]
                     edges = np.flatnonzero(np.diff(out, prepend=False, append=False)) if out.any() else ()
                     spans = [{"start": s, "length": e - s} for s, e in zip(edges[::2], edges[1::2], strict=True)]
                     kept = np.frombuffer(text, "u1")[~out].tobytes() if spans else text
