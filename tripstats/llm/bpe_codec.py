@@ -61,9 +61,13 @@ def build_lexicon(docs: DataFrame, folder: str, tokenizer_path: str, size: int =
     return uri
 
 
-def _codec(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
+def _codec(lexicon_uri: str, tokenizer_path: str, decoded: bool) -> ChunkEncoder:
+    """Encoder of chunks to ids and, if ``decoded``, the text of their tokens.
+
+    Where only ids are wanted, they are short to keep and quick to make anew, so fewer are kept.
+    """
     lexicon, tokenizer = Lexicon.load(lexicon_uri), load_tokenizer(tokenizer_path)
-    names = {i: token for token, i in tokenizer.get_vocab().items()}
+    names = {i: token for token, i in tokenizer.get_vocab().items()} if decoded else {}
 
     def encode_words(words: list[str]) -> list[tuple[bytes, str]]:
         places = lexicon.find(words)
@@ -71,14 +75,14 @@ def _codec(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
         merged = iter(merge_words(tokenizer, rest))
         ids = [next(merged) if place < 0 else lexicon.ids[lexicon.offsets[place]:lexicon.offsets[place + 1]].tolist()
                for place in places]
-        return [(array("I", x).tobytes(), " ".join([names[i] for i in x])) for x in ids]
+        return [(array("I", x).tobytes(), " ".join([names[i] for i in x]) if decoded else "") for x in ids]
 
     def combine(values: list[tuple[bytes, str]]) -> tuple[bytes, str]:
         # this tokenizer has no decoder of its own: tokens are joined by single spaces
-        return b"".join(ids for ids, _ in values), " ".join(text for ids, text in values if ids)
+        return b"".join(ids for ids, _ in values), " ".join(text for ids, text in values if ids) if decoded else ""
 
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(special, encode_words, combine)
+    return ChunkEncoder(special, encode_words, combine, limit=250_000 if decoded else 100_000)
 
 
 CODED = {"ids": "binary", "decoded": "string", "ids_sha256": "string", "decoded_sha256": "string"}
@@ -95,16 +99,18 @@ def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
     names are replaced.
     """
 
+    decoded = any(c.startswith("decoded") for c in wanted)
+
     @F.pandas_udf(", ".join(["n_tokens long", *(f"{c} {CODED[c]}" for c in wanted)]))
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = kept(("codec", lexicon_uri), lambda: _codec(lexicon_uri, tokenizer_path))
+        codec = kept(("codec", lexicon_uri, decoded), lambda: _codec(lexicon_uri, tokenizer_path, decoded))
         for texts in batches:
             rows = []
             for values in codec.encode(texts.tolist()):
-                ids, decoded = codec.combine(values)
-                made = {"ids": lambda ids=ids: ids, "decoded": lambda d=decoded: d,
+                ids, text = codec.combine(values)
+                made = {"ids": lambda ids=ids: ids, "decoded": lambda d=text: d,
                         "ids_sha256": lambda ids=ids: sha256(ids).hexdigest(),
-                        "decoded_sha256": lambda d=decoded: sha256(d.encode()).hexdigest()}
+                        "decoded_sha256": lambda d=text: sha256(d.encode()).hexdigest()}
                 rows.append((len(ids) // 4, *(made[c]() for c in wanted)))
             yield pd.DataFrame(rows, columns=["n_tokens", *wanted], dtype=object)
 
