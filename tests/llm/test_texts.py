@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -142,6 +144,33 @@ def test_copies_unlike_each_other_join_through_an_original_of_high_id(spark):
     assert sum(c != 0 for c in classes[:-2]) <= 6  # one in a hundred may share no band with it
 
 
+def test_no_alike_pair_of_a_crowded_band_is_left_in_two_classes(spark):
+    # texts of one template, some alike only in pairs, made up for the test
+    template, rows = prose(3, 300).split(), []
+    for i in range(240):
+        r, words = random.Random(i // 2), template.copy()
+        for at in r.sample(range(0, 300, 5), 9):
+            words[at] = f"pair{i // 2}"
+        words[-1 - i % 2] = f"own{i}"
+        rows.append((i * 7919 % 1009, " ".join(words)))
+    docs = spark.createDataFrame(rows, "id long, text string")
+    rarity, variates = near_duplicates.shingle_rarity(docs), near_duplicates._variates()
+    bands = {i: set(near_duplicates.band_keys(text, rarity, variates).tolist()) for i, text in rows}
+    assert max(Counter(k for keys in bands.values() for k in keys).values()) > 2 * near_duplicates.BLOCK
+    sets = {i: Counter(near_duplicates.shingles(text).tolist()) for i, text in rows}
+
+    def weight(bag):
+        return sum(n * float(rarity[s % near_duplicates.BUCKETS]) for s, n in bag.items())
+
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs.withColumnRenamed("id", "doc_id")).collect()}
+    expected = {i: i for i in bands}
+    for a, b in combinations(sorted(bands), 2):
+        if bands[a] & bands[b] and weight(sets[a] & sets[b]) >= 0.8 * weight(sets[a] | sets[b]):
+            low, high = sorted((expected[a], expected[b]))
+            expected = {i: low if c == high else c for i, c in expected.items()}
+    assert classes == expected and 20 < len(set(classes.values())) < 200
+
+
 def test_mix_reaches_the_weights(spark):
     docs = spark.createDataFrame([(i, "word " * 10, "en", "big" if i % 10 else None, "own") for i in range(6000)], SCHEMA)
     mixed = source_mixing.mix_sources(docs, {"big": 1, None: 1})

@@ -12,6 +12,7 @@ import pytest
 from tripstats.llm import bpe_codec, token_counts, token_files
 from tripstats.llm.lexicon import Lexicon
 from tripstats.llm.queries import tokenizer_path
+from tripstats.llm.shared_files import qualified, resolve
 from tripstats.llm.word_encoding import load_tokenizer
 
 TEXTS = [None, "", "  ", "The quick brown fox; it's 12 o'clock!", "naïve CAFÉ ñandú ß İstanbul ΣΑΣ 日本語", "a\x1cb\u0085c",
@@ -59,6 +60,27 @@ def test_codec_round_trip_with_a_small_lexicon(docs, expected, tmp_path):
         assert r.ids_sha256 == sha256(r.ids).hexdigest()
 
 
+def test_given_ids_are_decoded(spark, expected):
+    ids = [np.array(x, "<u4").tobytes() for x in expected[0].values()]
+    rows = spark.createDataFrame([*enumerate(ids), (99, None)], "doc_id long, ids binary")
+    decoded = {r.doc_id: r.decoded for r in bpe_codec.decode_ids(rows, tokenizer_path()).collect()}
+    assert decoded == {**dict(enumerate(expected[1].values())), 99: None}
+
+
+def test_no_more_than_the_most_frequent_words_are_taken(spark):
+    counts = spark.createDataFrame([(f"w{i}", 1000 // (i + 1)) for i in range(300)], "word string, n long")
+    assert {r.word for r in bpe_codec.most_frequent(counts, 3).collect()} == {"w0", "w1", "w2"}
+    taken = bpe_codec.most_frequent(counts, 100)
+    assert 80 <= taken.count() <= 100 and taken.agg({"n": "min"}).first()[0] >= 10
+    assert bpe_codec.most_frequent(counts, 1000).count() == 300
+    assert bpe_codec.most_frequent(counts.limit(0), 5).count() == 0
+
+
+def test_folders_without_a_scheme_lie_in_the_default_store(spark, tmp_path):
+    assert resolve(qualified(spark, str(tmp_path)))[1] == str(tmp_path)
+    assert qualified(spark, str(tmp_path)).startswith("file:")
+
+
 def test_lexicon_finds_its_words_and_no_others():
     random.seed(3)
     words = {"".join(random.choices("abé", k=random.randint(1, 7))): [i] * (i % 4) for i in range(400)}

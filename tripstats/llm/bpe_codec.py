@@ -11,15 +11,19 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstats.llm.lexicon import Lexicon
-from tripstats.llm.worker_cache import kept
+from tripstats.llm.shared_files import qualified
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words, split_words
+from tripstats.llm.worker_cache import kept
+from tripstats.session import stored_once
 
 COUNTED_AT_ONCE = 150_000
 
@@ -48,41 +52,78 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The words of highest counts, at most ``size`` of them.
+
+    Counts fall into classes nine hundredths apart (small ones stand alone), and a class is
+    taken whole or not at all. So no more than ``size`` words leave the executors.
+    """
+    level = F.floor(8 * F.log2("n"))
+    found, least = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # some hundred rows
+        found += row["count"]
+        if found > size:
+            break
+        least = row.level
+    return counts.where(level >= least if least is not None else F.lit(False))
+
+
 def build_lexicon(docs: DataFrame, folder: str, tokenizer_path: str, size: int = 50_000) -> str:
-    """Compile the ``size`` most frequent words of all texts; returns where it is saved.
+    """Compile up to ``size`` most frequent words of all texts; returns where it is saved.
 
     The size bounds memory and build time only: any other word is merged when met.
     """
-    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [r.word for r in top]
+    counts = stored_once(word_counts(docs), "word-counts")
+    words = [r.word for r in most_frequent(counts, size).collect()]
     ids = merge_words(load_tokenizer(tokenizer_path), words)
-    uri = f"{folder}/lexicon-{uuid.uuid4().hex}"
+    uri = f"{qualified(docs.sparkSession, folder)}/lexicon-{uuid.uuid4().hex}"
     Lexicon.build(dict(zip(words, ids, strict=True))).save(uri)
     return uri
 
 
-def _codec(lexicon_uri: str, tokenizer_path: str, decoded: bool) -> ChunkEncoder:
-    """Encoder of chunks to ids and, if ``decoded``, the text of their tokens.
-
-    Where only ids are wanted, they are short to keep and quick to make anew, so fewer are kept.
-    """
+def _encoder(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
+    """Encoder of chunks to the bytes of their ids."""
     lexicon, tokenizer = Lexicon.load(lexicon_uri), load_tokenizer(tokenizer_path)
-    names = {i: token for token, i in tokenizer.get_vocab().items()} if decoded else {}
 
-    def encode_words(words: list[str]) -> list[tuple[bytes, str]]:
+    def encode_words(words: list[str]) -> list[bytes]:
         places = lexicon.find(words)
         rest = [w for w, place in zip(words, places, strict=True) if place < 0]
         merged = iter(merge_words(tokenizer, rest))
         ids = [next(merged) if place < 0 else lexicon.ids[lexicon.offsets[place]:lexicon.offsets[place + 1]].tolist()
                for place in places]
-        return [(array("I", x).tobytes(), " ".join([names[i] for i in x]) if decoded else "") for x in ids]
-
-    def combine(values: list[tuple[bytes, str]]) -> tuple[bytes, str]:
-        # this tokenizer has no decoder of its own: tokens are joined by single spaces
-        return b"".join(ids for ids, _ in values), " ".join(text for ids, text in values if ids) if decoded else ""
+        return [array("I", x).tobytes() for x in ids]
 
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(special, encode_words, combine, limit=250_000 if decoded else 100_000)
+    return ChunkEncoder(special, encode_words, b"".join, limit=100_000)
+
+
+@lru_cache(maxsize=1)
+def _token_names(tokenizer_path: str) -> list[str]:
+    vocabulary = load_tokenizer(tokenizer_path).get_vocab()
+    names = [""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        names[i] = token
+    return names
+
+
+def text_of(ids: bytes, tokenizer_path: str) -> str:
+    """The text of little-endian unsigned 32-bit ids; ids without a token add nothing.
+
+    This tokenizer has no decoder of its own: its tokens are joined by single spaces.
+    """
+    names = _token_names(tokenizer_path)
+    known = np.frombuffer(ids, "<u4")
+    return " ".join(filter(None, map(names.__getitem__, known[known < len(names)].tolist())))
+
+
+def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add ``decoded``, the text of every row's ``ids``; null ids have a null text."""
+
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None else text_of(x, tokenizer_path) for x in ids], dtype=object)
+
+    return encoded.withColumn("decoded", decode("ids"))
 
 
 CODED = {"ids": "binary", "decoded": "string", "ids_sha256": "string", "decoded_sha256": "string"}
@@ -99,15 +140,16 @@ def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
     names are replaced.
     """
 
-    decoded = any(c.startswith("decoded") for c in wanted)
+    with_text = any(c.startswith("decoded") for c in wanted)
 
     @F.pandas_udf(", ".join(["n_tokens long", *(f"{c} {CODED[c]}" for c in wanted)]))
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = kept(("codec", lexicon_uri, decoded), lambda: _codec(lexicon_uri, tokenizer_path, decoded))
+        codec = kept(("codec", lexicon_uri), lambda: _encoder(lexicon_uri, tokenizer_path))
         for texts in batches:
             rows = []
             for values in codec.encode(texts.tolist()):
-                ids, text = codec.combine(values)
+                ids = b"".join(values)
+                text = text_of(ids, tokenizer_path) if with_text else ""
                 made = {"ids": lambda ids=ids: ids, "decoded": lambda d=text: d,
                         "ids_sha256": lambda ids=ids: sha256(ids).hexdigest(),
                         "decoded_sha256": lambda d=text: sha256(d.encode()).hexdigest()}

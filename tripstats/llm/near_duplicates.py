@@ -13,7 +13,10 @@ similarity. Draws are grouped into bands; texts that share a band are compared i
    further draws into small blocks. An original stands out there, as it is like most of
    its copies while they may be unlike each other; so all texts of a crowded band are then
    compared with those that have the most links.
-5. Links join texts into classes, named after their smallest id.
+5. What is left are texts that share a crowded band but no class. All such pairs are
+   compared, but for those that can't be alike because too much of one stands nowhere else.
+6. Links join texts into classes, named after their smallest id. So no two texts of
+   different classes share a band and are alike.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ VARIATES = 1 << 10      # rows of random numbers; a shingle has one row of each
 BANDS, ROWS = 12, 4     # at a similarity of 0.8 a pair shares a band in 998 of 1000 cases
 AT_ONCE = 4096
 BLOCK = 16              # up to so many texts are all compared with each other
-CENTRES = 4             # texts of a crowded band that all others are compared with
+CENTRES = 4             # texts of a crowded band that all others are compared with first
+GROUP = 512             # crowded bands are dealt into groups of about so many texts
 # Up to this many ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -199,6 +203,46 @@ def centre_pairs(unsettled: DataFrame, links: DataFrame) -> DataFrame:
     return met(crowded, centres, "key")
 
 
+def shared_weights(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Weight of every text's shingles (``whole``) and of those that another text has too (``common``)."""
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i, text in zip(batch["id"], batch["text"], strict=True):
+                own, times = np.unique(shingles(text), return_counts=True)
+                yield pd.DataFrame({"id": i, "shingle": own.view("i4"), "weight": times * rarity[own % BUCKETS].astype("f8")})
+
+    weighed = texts.select("id", "text").mapInPandas(weigh, "id long, shingle int, weight double")
+    alone = (weighed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight"))
+             .where("n = 1").groupBy("id").agg(F.sum("weight").alias("alone")))
+    return (weighed.groupBy("id").agg(F.sum("weight").alias("whole")).join(alone, "id", "left")
+            .select("id", "whole", (F.col("whole") - F.coalesce("alone", F.lit(0.0))).alias("common")))
+
+
+def remaining_pairs(texts: DataFrame, crowded: DataFrame, links: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs of texts that share a crowded band, are in different classes and may be alike.
+
+    Two texts have at most the lesser ``common`` weight in common, which bounds their
+    similarity. The texts of a band are dealt into groups and every two groups meet in a
+    task of their own, so a band that many texts share is spread over many tasks.
+    """
+    classes = connected_components(links).select(F.col("node").alias("id"), "component")
+    placed = crowded.select("key", "id").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = (placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a < b").select("key", F.ceil(F.col("n") / GROUP).cast("int").alias("groups")))
+    placed = stored_once(placed.join(split, "key"), "near-duplicate-rest")
+    weights = shared_weights(with_ids(texts, placed.select("id").distinct()), rarity)
+    dealt = (placed.join(weights, "id").withColumn("own", F.expr("pmod(xxhash64(id), groups)"))
+             .withColumn("with", F.explode(F.expr("sequence(0, groups - 1)")))
+             .select("key", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
+                     "own", "id", "component", "whole", "common"))
+    common = "least(a.common, b.common)"
+    return (dealt.alias("a").join(dealt.alias("b"), ["key", "low", "high"])
+            .where(f"a.id > b.id AND a.component != b.component AND (low = high OR a.own != b.own) "
+                   f"AND {common} >= {threshold - 1e-6} * (a.whole + b.whole - {common})")
+            .select("a.id", F.col("b.id").alias("other")).distinct())
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row for every row of ``docs``: ``doc_id``, ``class_id`` and ``first_of_class``.
 
@@ -240,9 +284,14 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     near = stored(block_pairs(unsettled, signed), "blocks")
     more = stored(similar_pairs(texts, near, rarity, threshold), "more")
     central = stored(centre_pairs(unsettled, alike.union(more)).join(near, ["id", "other"], "left_anti"), "centres")
-    last = similar_pairs(texts, central, rarity, threshold)
+    links = stored(alike.union(more).union(similar_pairs(texts, central, rarity, threshold)).toDF("src", "dst"), "links")
+    crowded = unsettled.where(F.col("n") > BLOCK)
+    compared = near.select("id", "other").union(central.select("id", "other"))
+    rest = stored(remaining_pairs(texts, crowded, links, rarity, threshold)
+                  .join(compared, ["id", "other"], "left_anti"), "rest")
+    last = similar_pairs(texts, rest, rarity, threshold)
 
-    links = alike.union(more).union(last).union(copies.where("id != first")).toDF("src", "dst")
+    links = links.union(last).union(copies.where("id != first"))
     classes = connected_components(links).select(F.col("node").alias("_node"), "component")
     return (docs.select("doc_id").join(classes, F.col("doc_id") == F.col("_node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

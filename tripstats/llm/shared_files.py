@@ -8,6 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full URI; one without a scheme lies in the store that Spark uses by default."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.llm.shared_files import map_array, write_arrays
+from tripstats.llm.shared_files import map_array, qualified, write_arrays
 from tripstats.llm.worker_cache import kept
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words
 
@@ -52,6 +52,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     The result (``part``, ``dtype``, ``base``, ``n_docs``, ``n_tokens``) holds counts alone.
     """
 
+    folder = qualified(docs.sparkSession, folder)
+
     def write_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, dtype = kept(("ids", tokenizer_path), lambda: _encoder(tokenizer_path))
         end = np.array([end_id], dtype).tobytes()

@@ -19,7 +19,7 @@ import pyarrow.dataset
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstats.llm.shared_files import resolve
+from tripstats.llm.shared_files import qualified, resolve
 from tripstats.session import fresh_folder
 
 FOUND = "query_id long, vec_id long, score long"
@@ -113,7 +113,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, steps: int = 256, sh
             .where("v IS NOT NULL"))
     shards = max(1, -(-vectors.count() // shard_rows))
     rows = rows.withColumns({"size": F.size("v"), "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards))})
-    queries_at = fresh_folder(spark, "vector-queries")
+    queries_at = qualified(spark, fresh_folder(spark, "vector-queries"))
 
     def tree_of(group: pd.DataFrame) -> BallTree:
         return BallTree.build(np.stack(group["v"].to_numpy()), group["vec_id"].to_numpy())
