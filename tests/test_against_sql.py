@@ -13,6 +13,7 @@ from comparing import assert_same_rows, data_root, duck_for
 from tripstats.plans import analytics, day_summary, duckdb_sql, flows, ingest, loads, quality, reports, steps
 from tripstats.services import FHV, GREEN, YELLOW
 from tripstats.streaming import jobs as streaming
+from tripstats.streaming import silence
 
 CASES = {
     "yellow_ingest": (lambda s, d: ingest.service_trips(s, d, YELLOW),
@@ -55,6 +56,7 @@ CASES = {
     "zone_days": (day_summary.run_refresh_zone_day_summary, day_summary.ZONE_DAY_SUMMARY_SQL),
     "stream_windows": (streaming.run_streaming_pickups_per_15min_window,
                        streaming.STREAMING_PICKUPS_PER_15MIN_WINDOW_SQL),
+    "silent_locations": (silence.run_silent_location_alerts, silence.SILENT_LOCATION_ALERTS_SQL),
 }
 
 
