@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import unicodedata
 from collections import Counter
 from itertools import combinations
 
@@ -94,6 +97,54 @@ def test_rules_count_repeats_and_keep_plain_prose(spark, texts):
     assert quality_rules.judge_quality(texts.limit(0)).count() == 0
 
 
+def test_counts_and_distances_equal_plain_ones(spark):
+    r = random.Random(3)
+    tokens = ["the", "of", "and", "Rivers", "moved", "slowly,", "12", "stone.", "$x", "über", "\u00a0", "e\u0301", "水"]
+    rows = [(i, "".join(r.choice(tokens[:r.randint(2, 13)]) + r.choice([" ", " ", "\t", "\n"]) for _ in range(r.randrange(400))), "en", None, None)
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def kind(c: str) -> str:
+        if c in "#*$%&|<>":
+            return "symbol"
+        if c in ".,;:!?":
+            return "mark"
+        name = unicodedata.category(c)
+        return "upper" if name == "Lu" else "lower" if name in ("Ll", "Lo", "Lm") or name[0] == "M" else "digit" if name[0] == "N" else "other"
+
+    facts = {}
+    for i, text, *_ in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = Counter(zip(words, words[1:], words[2:]))
+        again = {k + j for k in range(len(words) - 2) if windows[tuple(words[k:k + 3])] > 1 for j in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        bins = Counter(map(kind, "".join(words)))
+        common = Counter(w if w in quality_rules.COMMON_WORDS else " " for w in words)
+        facts[i] = (len(words), bins.total(), bins["symbol"], len(lines) - len(set(lines)), len(again)), bins, common
+    sound = [f for f in facts.values() if f[0][0] >= 50 and f[0][4] * 2 <= f[0][0] and f[1]["lower"] + f[1]["upper"] >= 0.8 * f[0][1]]
+    assert len(sound) >= 3
+
+    def distance(own: Counter, reference: Counter) -> float:
+        p, q = ({b: n / h.total() for b, n in h.items()} for h in (own, reference))
+        middle = {b: (p.get(b, 0) + q.get(b, 0)) / 2 for b in p | q}
+        return math.sqrt(max(0, sum(x[b] * math.log2(x[b] / middle[b]) / 2 for x in (p, q) for b in x if x[b])))
+
+    references = [sum((f[k] for f in sound), Counter()) for k in (1, 2)]
+    judged = quality_rules.judge_quality(docs, min_characters=1, min_words=1, min_texts=1).collect()
+    assert len(judged) == len(rows)
+    for row in judged:
+        counts, *histograms = facts[row.doc_id]
+        assert row[1:6] == counts
+        if counts[0]:
+            assert row[8:10] == pytest.approx([distance(h, ref) for h, ref in zip(histograms, references, strict=True)], abs=1e-6)
+
+
+def test_a_language_of_junk_is_no_measure_of_itself(spark):
+    r = random.Random(8)
+    junk = [(i, " ".join("".join(r.choices("#*$%&|ab", k=6)) for _ in range(200)), "xx", None, None) for i in range(40)]
+    assert not any(row.kept for row in quality_rules.judge_quality(spark.createDataFrame(junk, SCHEMA)).collect())
+
+
 def test_notices_and_phrases_are_placed(spark):
     docs = spark.createDataFrame([
         (1, "Intro. Licensed under the Apache License, Version 2.0. Rest"), (2, "cc by; CC-BY"), (3, None), (4, "no licence"),
@@ -181,6 +232,16 @@ def test_mix_reaches_the_weights(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_copies_follow_the_poisson_shares(spark):
+    docs = spark.createDataFrame([(i, "word", "en", "big" if i % 5 else "small", "own") for i in range(20_000)], SCHEMA)
+    mixed = source_mixing.mix_sources(docs, {"big": 1, "small": 1})
+    copies = Counter(r.doc_id for r in mixed.select("doc_id").collect())
+    for source, mean in (("big", 0.625), ("small", 2.5)):  # half of 20,000 rows from 16,000 and from 4,000
+        own = [copies[i] for i in range(20_000) if (i % 5 == 0) == (source == "small")]
+        for k in range(6):
+            assert abs(own.count(k) / len(own) - math.exp(-mean) * mean**k / math.factorial(k)) < 0.03
+
+
 def test_search_equals_brute_force(spark):
     r = np.random.default_rng(2)
     vectors = [[float(x) for x in r.normal(size=8).round(1)] for _ in range(500)] + [[0.5] * 8] * 20
