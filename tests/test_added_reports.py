@@ -13,7 +13,7 @@ from tripstats.plans.availability import last_dropoff_before_pickup
 from tripstats.plans.estimates import add_summaries, estimate_periods
 from tripstats.plans.reprocessing import row_changes
 from tripstats.streaming.jobs import read_latest
-from tripstats.streaming.sessions import follow_sessions
+from tripstats.streaming.sessions import follow_sessions, run_fhv_base_sessions
 
 TRIPS = "service string, pickup_time timestamp_ntz, dropoff_time timestamp_ntz, pickup_location_id long, dropoff_location_id long"
 START = dt.datetime(2019, 5, 1)
@@ -76,3 +76,16 @@ def test_late_files_join_sessions_whatever_the_order(spark):
     # 119 is 60 minutes after 59, 239 is 61 after 178 and 300 is 61 after 239
     assert results[0] == results[1] == {("B1", at(0), at(59), 2), ("B1", at(119), at(178), 2), ("B1", at(239), at(239), 1),
                                         ("B1", at(300), at(300), 1), ("B2", at(0), at(0), 1)}
+
+
+def test_many_files_make_larger_batches_of_sessions(spark):
+    # every file has one pickup of its own base and one of a base that works on without a break
+    raw = R.fhv(spark, *[{"pickup_datetime": START + dt.timedelta(minutes=50 * i), "dispatching_base_num": base, "source_file": f"fhv/2019/{i}.parquet"}
+                         for i in range(120) for base in ("B0", f"B{i + 1}")])
+    folder = tempfile.mkdtemp(prefix="tripstats-sessions-")
+    raw.write.parquet(f"{folder}/fhv_trips_raw.parquet")
+    sessions = run_fhv_base_sessions(spark, folder)
+    assert max(int(f.partition("batch_id=")[2].partition("/")[0]) for f in sessions.inputFiles()) < 12
+    got = {s.base: (s.session_start, s.session_end, s.n_trips) for s in sessions.collect()}
+    assert sessions.count() == len(got) == 121
+    assert got["B0"] == (START, START + dt.timedelta(minutes=50 * 119), 120)

@@ -12,7 +12,7 @@ from tripstats.plans.quality import FHV_2019_DEDUP
 from tripstats.services import FHV
 from tripstats.session import fresh_folder
 from tripstats.sources.raw import SOURCE_FILE, read_raw_trips, select_prefix
-from tripstats.streaming.jobs import BATCH_COL, read_latest
+from tripstats.streaming.jobs import BATCH_COL, read_latest, trip_stream
 
 SESSION = "base string, session_start timestamp_ntz, session_end timestamp_ntz, n_trips long"
 
@@ -39,17 +39,18 @@ def join_sessions(parts: DataFrame, minutes: int = 60) -> DataFrame:
                                            F.sum("n_trips").alias("n_trips")).drop("number"))
 
 
-def follow_sessions(names: DataFrame, raw: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep the sessions of the arriving files under ``table`` until no new names are left.
+def follow_sessions(arriving: DataFrame, raw: DataFrame | None, table: str, checkpoint: str) -> None:
+    """Keep the sessions of the arriving files under ``table`` until nothing new is left.
 
-    ``names`` is a stream of ``source_file`` names, ``raw`` has their rows. Each batch joins
+    ``arriving`` is a stream of raw rows, whole files at a time. If ``raw`` has the rows, it is
+    one of ``source_file`` names; every batch then looks through ``raw``. Each batch joins
     the sessions before it with the new pickups and writes them as the next version of the
     table. A batch that is run again after a stop starts from the same version as before, so
     nothing is lost or counted twice. Late files may lengthen sessions or join two into one.
     """
 
     def update(batch: DataFrame, number: int) -> None:
-        new = hourly_runs(raw.join(batch.distinct(), SOURCE_FILE, "left_semi"))
+        new = hourly_runs(batch if raw is None else raw.join(batch.distinct(), SOURCE_FILE, "left_semi"))
         try:
             versions = batch.sparkSession.read.schema(f"{SESSION}, {BATCH_COL} long").parquet(table).where(F.col(BATCH_COL) < number)
             last = versions.agg(F.max(BATCH_COL)).first()[0]
@@ -59,19 +60,23 @@ def follow_sessions(names: DataFrame, raw: DataFrame, table: str, checkpoint: st
                 raise
         join_sessions(new).write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={number}")
 
-    (names.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    (arriving.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def run_fhv_base_sessions(spark: SparkSession, data_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Sessions of all bases after the 2019 for-hire files have arrived, some at a time."""
+def run_fhv_base_sessions(spark: SparkSession, data_dir: str, files_per_batch: int = 8, max_batches: int = 12) -> DataFrame:
+    """Sessions of all bases after the 2019 for-hire files have arrived, some at a time.
+
+    The feed is laid out once, ``files_per_batch`` files together, so that a batch reads its
+    own rows only. Every batch writes all sessions anew: there are at most ``max_batches``, and
+    more files make them larger.
+    """
     root = fresh_folder(spark, "sessions")
-    raw = read_raw_trips(spark, data_dir, FHV)
-    names = select_prefix(raw, FHV.prefix(2019)).select(SOURCE_FILE).distinct()
-    batches = max(1, names.count() // files_per_batch)
-    names.repartition(batches, SOURCE_FILE).write.text(f"{root}/names")
-    arriving = spark.readStream.schema(f"{SOURCE_FILE} string").option("maxFilesPerTrigger", 1).text(f"{root}/names")
-    follow_sessions(arriving, raw, f"{root}/table", f"{root}/checkpoint")
+    raw = select_prefix(read_raw_trips(spark, data_dir, FHV), FHV.prefix(2019))
+    groups = max(1, raw.select(SOURCE_FILE).distinct().count() // files_per_batch)
+    raw.repartition(groups, SOURCE_FILE).write.parquet(f"{root}/files")
+    arriving = trip_stream(spark, f"{root}/files", raw.schema, max_files_per_trigger=-(-groups // max_batches))
+    follow_sessions(arriving, None, f"{root}/table", f"{root}/checkpoint")
     return read_latest(spark, f"{root}/table").select("base", "session_start", "session_end", "n_trips")
 
 
