@@ -113,6 +113,13 @@ def test_regression_counts_baseline_and_error(spark, small_dir, report, sql, thr
     assert row.mae <= threshold * row.baseline_mae
 
 
+def test_parts_of_training_rows_stay_small(spark):
+    rows = spark.range(2000).coalesce(1)  # one compact file of many trips
+    parts = models.in_small_parts(rows, 20 * models.TRAIN_PART_ROWS).rdd.glom().map(len).collect()
+    assert len(parts) == 20 and sum(parts) == 2000 and max(parts) <= 200
+    assert models.in_small_parts(rows, 2000).rdd.getNumPartitions() == 1
+
+
 def test_tip_classifier_counts_and_auc(spark, small_dir):
     row = models.run_tip_given_classifier(spark, small_dir).first()
     want = duck_for(small_dir).execute(models.TIP_GIVEN_COUNTS_SQL).fetchone()
