@@ -52,6 +52,25 @@ def test_files_hold_all_ids_in_order_of_id(spark, docs, expected, tmp_path):
     assert token_files.encode_to_files(docs.limit(0), str(tmp_path / "none"), tokenizer_path()).count() == 0
 
 
+def test_rare_words_are_merged_once():
+    encoder, _ = token_files._encoder(tokenizer_path())
+    merged, encode_words = [], encoder.encode_words
+    encoder.encode_words = lambda words: merged.extend(words) or encode_words(words)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(f"{a}{b}{c}{d}" for c in letters for d in letters[:12]) for a in letters for b in letters]  # 210,912 made-up words
+    for _ in range(2):
+        assert sum(len(values) for values in encoder.encode(texts)) == 26 ** 3 * 12
+    assert len(merged) == 26 ** 3 * 12
+
+
+def test_chunks_are_split_as_the_library_does():
+    random.seed(5)
+    chunks = ["".join(random.choices("aZ'tsSreVE09_-.\x01é", k=random.randint(1, 8))) for _ in range(3000)]
+    encoder, dtype = token_files._encoder(tokenizer_path())
+    ids = np.frombuffer(b"".join(next(encoder.encode([" ".join(chunks)]))), dtype)
+    assert ids.tolist() == load_tokenizer(tokenizer_path()).encode(" ".join(chunks), add_special_tokens=False).ids
+
+
 def test_codec_round_trip_with_a_small_lexicon(docs, expected, tmp_path):
     lexicon = bpe_codec.build_lexicon(docs, str(tmp_path), tokenizer_path(), size=5)
     for r in bpe_codec.encode_and_decode(docs, lexicon, tokenizer_path(), ("ids", "decoded", "ids_sha256")).collect():

@@ -29,6 +29,8 @@ from tripstats.llm.worker_cache import kept
 from tripstats.llm.word_encoding import ChunkEncoder, load_tokenizer, merge_words
 
 NULL_ID = np.iinfo("int64").min
+# Words and chunks that a worker keeps, some 200 bytes each. Merging a word again costs far more than a lookup.
+KEPT_CHUNKS = 1_000_000
 
 
 def _encoder(tokenizer_path: str) -> tuple[ChunkEncoder, str]:
@@ -39,7 +41,7 @@ def _encoder(tokenizer_path: str) -> tuple[ChunkEncoder, str]:
         return [array(code, ids).tobytes() for ids in merge_words(tokenizer, words)]
 
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(special, encode_words, b"".join), dtype
+    return ChunkEncoder(special, encode_words, b"".join, limit=KEPT_CHUNKS), dtype
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> DataFrame:
