@@ -6,9 +6,12 @@ import os
 import random
 import tempfile
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tripstats.llm.byte_network import ByteNetwork, score_quality
 from tripstats.llm.word_encoding import ChunkEncoder
 
 
@@ -64,3 +67,24 @@ def test_words_met_again_outlive_a_full_cache():
         texts = ["common " + " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(start, start + 10))]
         assert [*encoder.encode(texts)] == [[6] + [3] * 10]
     assert learnt.count("common") == 1 and len(encoder.chunks) + len(encoder.older_chunks) <= 40 + 11
+
+
+def test_scoring_quality_frees_what_workers_kept_before(spark):
+    @F.pandas_udf("long")
+    def keep(ids: pd.Series) -> pd.Series:
+        from tripstats.llm.worker_cache import kept
+
+        kept("an earlier step", list)
+        return ids
+
+    @F.pandas_udf("boolean")
+    def still_kept(ids: pd.Series) -> pd.Series:
+        from tripstats.llm.worker_cache import _kept
+
+        return pd.Series("an earlier step" in _kept, index=ids.index)
+
+    docs = spark.range(0, 80, numPartitions=40).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    docs.select(keep("doc_id")).collect()
+    assert any(r[0] for r in docs.select(still_kept("doc_id")).collect())
+    score_quality(docs, ByteNetwork.new(1)).collect()
+    assert not any(r[0] for r in docs.select(still_kept("doc_id")).collect())

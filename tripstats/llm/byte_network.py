@@ -11,12 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstats.llm.worker_cache import kept
+
 CHUNK, OVERLAP = 512, 64
 WIDTH, STRIDE = 8, 4      # of a filter
 DEPTH, FILTERS, HIDDEN = 6, 32, 16
@@ -151,12 +154,14 @@ def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5)
 
     Null texts are scored like empty ones. Columns of the added names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared, name = docs.sparkSession.sparkContext.broadcast(network), uuid4().hex
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # frees what the worker has kept for an earlier step
+        own = kept(("quality", name), lambda: shared.value)
         for texts in batches:
-            yield pd.Series(shared.value.score(texts.tolist()), dtype=float)
+            yield pd.Series(own.score(texts.tolist()), dtype=float)
 
     return (docs.withColumn("score", score("text"))
             .withColumn("predicted", F.when(F.col("score") >= threshold, 1).otherwise(0)))
