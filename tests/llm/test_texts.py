@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripstats.llm import byte_network, license_scan, near_duplicates, quality_rules, source_mixing, toxicity, vector_search
 
@@ -222,6 +223,20 @@ def test_no_alike_pair_of_a_crowded_band_is_left_in_two_classes(spark):
     assert classes == expected and 20 < len(set(classes.values())) < 200
 
 
+def test_copies_lacking_different_words_are_not_compared_again(spark):
+    # texts of one template that lack different words of it, made up for the test; the last two are alike
+    template, rows = prose(5, 300).split(), []
+    for i in range(120):
+        gone = set(random.Random(min(i, 118)).sample(range(0, 300, 5), 9))
+        rows.append((i, " ".join(w for at, w in enumerate(template) if at not in gone) + f" end{i}"))
+    docs = spark.createDataFrame(rows, "id long, text string")
+    crowded = docs.select(F.lit(1).alias("key"), "id")
+    links = spark.createDataFrame([], "src long, dst long")
+    rest = near_duplicates.remaining_pairs(docs, crowded, links, near_duplicates.shingle_rarity(docs), 0.8)
+    pairs = {(r.id, r.other) for r in rest.collect()}
+    assert (119, 118) in pairs and len(pairs) < 120 * 119 / 2 / 4
+
+
 def test_mix_reaches_the_weights(spark):
     docs = spark.createDataFrame([(i, "word " * 10, "en", "big" if i % 10 else None, "own") for i in range(6000)], SCHEMA)
     mixed = source_mixing.mix_sources(docs, {"big": 1, None: 1})

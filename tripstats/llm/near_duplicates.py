@@ -40,6 +40,7 @@ AT_ONCE = 4096
 BLOCK = 16              # up to so many texts are all compared with each other
 CENTRES = 4             # texts of a crowded band that all others are compared with first
 GROUP = 512             # crowded bands are dealt into groups of about so many texts
+PARTS = 64              # a text's shingles are weighed in so many parts to bound its similarities
 # Up to this many ids (8 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -204,7 +205,8 @@ def centre_pairs(unsettled: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def shared_weights(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Weight of every text's shingles (``whole``) and of those that another text has too (``common``)."""
+    """Weight of every text's shingles (``whole``) and of those that another text has too
+    (``common``), the latter for each of :data:`PARTS` parts that shingles are dealt into."""
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,17 +216,22 @@ def shared_weights(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     weighed = texts.select("id", "text").mapInPandas(weigh, "id long, shingle int, weight double")
     alone = (weighed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("weight").alias("weight"))
-             .where("n = 1").groupBy("id").agg(F.sum("weight").alias("alone")))
-    return (weighed.groupBy("id").agg(F.sum("weight").alias("whole")).join(alone, "id", "left")
-            .select("id", "whole", (F.col("whole") - F.coalesce("alone", F.lit(0.0))).alias("common")))
+             .where("n = 1").select("id", "shingle", F.lit(0.0), -F.col("weight")))
+    parts = (weighed.select("id", "shingle", "weight", F.col("weight").alias("common")).union(alone)
+             .groupBy("id", F.expr(f"pmod(shingle, {PARTS})").alias("part"))
+             .agg(F.sum("weight").alias("weight"), F.sum("common").alias("common"))
+             .groupBy("id").agg(F.sum("weight").alias("whole"), F.map_from_entries(F.collect_list(F.struct("part", "common"))).alias("by_part")))
+    return parts.select("id", "whole", F.expr(f"transform(sequence(0, {PARTS - 1}), p -> coalesce(by_part[p], 0D))").alias("common"))
 
 
 def remaining_pairs(texts: DataFrame, crowded: DataFrame, links: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """Pairs of texts that share a crowded band, are in different classes and may be alike.
 
-    Two texts have at most the lesser ``common`` weight in common, which bounds their
-    similarity. The texts of a band are dealt into groups and every two groups meet in a
-    task of their own, so a band that many texts share is spread over many tasks.
+    In each part of the shingles, two texts have at most the lesser ``common`` weight in
+    common. The sum bounds their similarity closely: copies of one text that lack different
+    words of it fall short in different parts. The texts of a band are dealt into groups and
+    every two groups meet on their own, so a band that many texts share is spread over many
+    tasks.
     """
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
     placed = crowded.select("key", "id").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -236,11 +243,21 @@ def remaining_pairs(texts: DataFrame, crowded: DataFrame, links: DataFrame, rari
              .withColumn("with", F.explode(F.expr("sequence(0, groups - 1)")))
              .select("key", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"),
                      "own", "id", "component", "whole", "common"))
-    common = "least(a.common, b.common)"
-    return (dealt.alias("a").join(dealt.alias("b"), ["key", "low", "high"])
-            .where(f"a.id > b.id AND a.component != b.component AND (low = high OR a.own != b.own) "
-                   f"AND {common} >= {threshold - 1e-6} * (a.whole + b.whole - {common})")
-            .select("a.id", F.col("b.id").alias("other")).distinct())
+
+    def may_be_alike(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id")
+        ids, component, own, whole = (group[c].to_numpy() for c in ("id", "component", "own", "whole"))
+        common, one_group = np.stack(group["common"]), group["low"].iloc[0] == group["high"].iloc[0]
+        left, right = [], []
+        for i in range(1, len(ids)):
+            apart = np.flatnonzero((component[:i] != component[i]) & (one_group | (own[:i] != own[i])))
+            shared = np.minimum(common[apart], common[i]).sum(axis=1)
+            others = ids[apart[shared >= (threshold - 1e-6) * (whole[apart] + whole[i] - shared)]].tolist()
+            left += [ids[i]] * len(others)
+            right += others
+        return pd.DataFrame({"id": left, "other": right}, dtype="i8")
+
+    return dealt.groupBy("key", "low", "high").applyInPandas(may_be_alike, "id long, other long").distinct()
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -289,7 +306,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     compared = near.select("id", "other").union(central.select("id", "other"))
     rest = stored(remaining_pairs(texts, crowded, links, rarity, threshold)
                   .join(compared, ["id", "other"], "left_anti"), "rest")
-    last = similar_pairs(texts, rest, rarity, threshold)
+    last = stored(similar_pairs(texts, rest, rarity, threshold), "last")
 
     links = links.union(last).union(copies.where("id != first"))
     classes = connected_components(links).select(F.col("node").alias("_node"), "component")
