@@ -54,4 +54,9 @@ def test_training_keeps_few_bytes_of_each_row(rows):
 def test_many_valued_features_are_cut_at_quantiles(spark):
     bounds, = boosting.bin_bounds(spark.range(10_000).selectExpr("double(id) AS x"), ["x"], 64)
     assert len(bounds) == 63
-    assert np.abs(bounds - np.arange(1, 64) * 10_000 / 64).max() <= 2
+    assert np.abs(bounds - np.arange(1, 64) * 10_000 / 64).max() <= 5
+
+
+def test_frequent_values_leave_their_bins_to_others():
+    values = np.sort(np.r_[np.zeros(500), np.arange(1, 501)])
+    assert len(boosting.even_bounds(values, 64)) == 63

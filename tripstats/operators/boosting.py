@@ -124,14 +124,28 @@ class BoostedTrees:
         return rows.withColumn("prediction", predicted(*self.features))
 
 
+def even_bounds(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Bounds between sorted values that make bins about equally full. Bins that frequent
+    values would take are given to the values after them."""
+    distinct, counts = np.unique(values, return_counts=True)
+    bounds, target = [], len(values) / max_bins
+    below = counts.cumsum()
+    for value, n, following in zip(distinct, below, below[1:], strict=False):
+        if abs(n - target) < abs(following - target):
+            bounds.append(value)
+            target += len(values) / max_bins
+    return np.array(bounds[:max_bins - 1])
+
+
 def bin_bounds(rows: DataFrame, features: list[str], max_bins: int) -> list[np.ndarray]:
     """The highest value of each bin but the last: every value of a feature that has few,
-    else quantiles over all rows."""
+    else values between which all rows are dealt out evenly."""
     distinct = rows.agg(*[F.approx_count_distinct(f) for f in features]).first()
-    shares = [i / max_bins for i in range(1, max_bins)]
+    points = 32 * max_bins
+    shares = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
     found = rows.agg(*[F.collect_set(f) if n <= max_bins else F.percentile_approx(f, shares)
                        for f, n in zip(features, distinct, strict=True)]).first()
-    return [np.unique(values)[:-1] if n <= max_bins else np.unique(values)
+    return [np.unique(values)[:-1] if n <= max_bins else even_bounds(np.array(values), max_bins)
             for values, n in zip(found, distinct, strict=True)]
 
 
