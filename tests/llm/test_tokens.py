@@ -86,6 +86,26 @@ def test_given_ids_are_decoded(spark, expected):
     assert decoded == {**dict(enumerate(expected[1].values())), 99: None}
 
 
+def test_ids_without_a_token_add_nothing():
+    the, end = (load_tokenizer(tokenizer_path()).encode(w, add_special_tokens=False).ids for w in ("the", "end"))
+    ids = np.array([*the, 2 ** 32 - 1, *end, 10 ** 6], "<u4").tobytes()
+    assert bpe_codec.text_of(ids, tokenizer_path()) == load_tokenizer(tokenizer_path()).decode([*the, *end])
+    assert bpe_codec.text_of(b"", tokenizer_path()) == ""
+
+
+def test_codec_merges_rare_words_once_if_it_may_keep_them(tmp_path):
+    lexicon = str(tmp_path / "lexicon")
+    Lexicon.build({"the": [5]}).save(lexicon)
+    encoder = bpe_codec._encoder(lexicon, tokenizer_path(), kept_chunks=600_000)
+    merged, encode_words = [], encoder.encode_words
+    encoder.encode_words = lambda words: merged.extend(words) or encode_words(words)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(f"{a}{b}{c}{d}" for c in letters for d in letters[:12]) for a in letters for b in letters]  # made-up words
+    for _ in range(2):
+        assert sum(len(values) for values in encoder.encode(texts)) == 26 ** 3 * 12
+    assert len(merged) == 26 ** 3 * 12
+
+
 def test_no_more_than_the_most_frequent_words_are_taken(spark):
     counts = spark.createDataFrame([(f"w{i}", 1000 // (i + 1)) for i in range(300)], "word string, n long")
     assert {r.word for r in bpe_codec.most_frequent(counts, 3).collect()} == {"w0", "w1", "w2"}

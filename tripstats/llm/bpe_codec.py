@@ -26,6 +26,8 @@ from tripstats.llm.worker_cache import kept
 from tripstats.session import stored_once
 
 COUNTED_AT_ONCE = 150_000
+# Words and chunks that a worker keeps with their ids, some 200 bytes each.
+KEPT_CHUNKS = 100_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def build_lexicon(docs: DataFrame, folder: str, tokenizer_path: str, size: int =
     return uri
 
 
-def _encoder(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
+def _encoder(lexicon_uri: str, tokenizer_path: str, kept_chunks: int = KEPT_CHUNKS) -> ChunkEncoder:
     """Encoder of chunks to the bytes of their ids."""
     lexicon, tokenizer = Lexicon.load(lexicon_uri), load_tokenizer(tokenizer_path)
 
@@ -94,13 +96,14 @@ def _encoder(lexicon_uri: str, tokenizer_path: str) -> ChunkEncoder:
         return [array("I", x).tobytes() for x in ids]
 
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    return ChunkEncoder(special, encode_words, b"".join, limit=100_000)
+    return ChunkEncoder(special, encode_words, b"".join, limit=kept_chunks)
 
 
 @lru_cache(maxsize=1)
-def _token_names(tokenizer_path: str) -> list[str]:
+def _token_names(tokenizer_path: str) -> np.ndarray:
+    """The token of each id; the last place stands for all higher ids and is empty."""
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
-    names = [""] * (max(vocabulary.values()) + 1)
+    names = np.full(max(vocabulary.values()) + 2, "", dtype=object)
     for token, i in vocabulary.items():
         names[i] = token
     return names
@@ -112,8 +115,8 @@ def text_of(ids: bytes, tokenizer_path: str) -> str:
     This tokenizer has no decoder of its own: its tokens are joined by single spaces.
     """
     names = _token_names(tokenizer_path)
-    known = np.frombuffer(ids, "<u4")
-    return " ".join(filter(None, map(names.__getitem__, known[known < len(names)].tolist())))
+    tokens = names[np.minimum(np.frombuffer(ids, "<u4"), len(names) - 1)].tolist()
+    return " ".join(filter(None, tokens))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -130,21 +133,21 @@ CODED = {"ids": "binary", "decoded": "string", "ids_sha256": "string", "decoded_
 
 
 def encode_and_decode(docs: DataFrame, lexicon_uri: str, tokenizer_path: str,
-                      wanted: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
+                      wanted: tuple[str, ...] = ("ids", "decoded"), kept_chunks: int = KEPT_CHUNKS) -> DataFrame:
     """Add ``n_tokens`` and the wanted columns to every row.
 
     ``ids`` are little-endian unsigned 32-bit integers, ``decoded`` is the text decoded
     from them; ``ids_sha256`` and ``decoded_sha256`` are their digests. Ids are those of
     the tokenizers library without added special tokens, the decoded text keeps special
     tokens. A null text counts as empty: no ids and an empty text. Columns of the added
-    names are replaced.
+    names are replaced. A worker that keeps more chunks merges rare words less often.
     """
 
     with_text = any(c.startswith("decoded") for c in wanted)
 
     @F.pandas_udf(", ".join(["n_tokens long", *(f"{c} {CODED[c]}" for c in wanted)]))
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = kept(("codec", lexicon_uri), lambda: _encoder(lexicon_uri, tokenizer_path))
+        codec = kept(("codec", lexicon_uri, kept_chunks), lambda: _encoder(lexicon_uri, tokenizer_path, kept_chunks))
         for texts in batches:
             rows = []
             for values in codec.encode(texts.tolist()):
